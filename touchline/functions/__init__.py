@@ -2,7 +2,7 @@
 
 from touchline.functions.buckets import INTENSITY_WIDTH, SPREAD_WIDTH, bucket_label, time_bucket
 from touchline.functions.clock import clock_to_minutes, clock_to_seconds, is_valid_clock
-from touchline.functions.keys import boolean_text, float_text, integer_text, surrogate_key
+from touchline.functions.keys import boolean_text, float_text, integer_text, surrogate_key, whole_float_text
 from touchline.functions.text import calendar_date, full_name, is_bad_date, kickoff_local
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "float_text",
     "integer_text",
     "surrogate_key",
+    "whole_float_text",
     "calendar_date",
     "full_name",
     "is_bad_date",

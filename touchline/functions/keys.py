@@ -27,18 +27,26 @@ def _plain_decimal(value: Column) -> Column:
 
 
 def float_text(value: Column) -> Column:
-    """Write a number as the shortest round-trip decimal with no exponent; null or NaN gives ``nan``."""
-    as_double = value.cast("double")
-    text = as_double.cast("string")
+    """Write a double as the shortest round-trip decimal with no exponent; null or NaN gives ``nan``."""
+    text = value.cast("double").cast("string")
     return (
-        F.when(as_double.isNull() | F.isnan(as_double), F.lit("nan"))
-        .when(as_double == float("inf"), F.lit("inf"))
-        .when(as_double == float("-inf"), F.lit("-inf"))
-        .when(~text.contains("E"), text)
-        .otherwise(F.coalesce(_plain_decimal(as_double), text))
+        F.when(text.isNull() | (text == "NaN"), F.lit("nan"))
+        .when(text == "Infinity", F.lit("inf"))
+        .when(text == "-Infinity", F.lit("-inf"))
+        .when(text.contains("E"), F.coalesce(_plain_decimal(value.cast("double")), text))
+        .otherwise(text)
     )
 
 
+def whole_float_text(value: Column) -> Column:
+    """Write an integer column as its double would be written (``55.0``); null gives ``nan``.
+
+    Integers below 2**53 in magnitude are exact doubles, whose shortest form
+    is the integer followed by ``.0``; ids and periods stay far below that.
+    """
+    return F.coalesce(F.concat(value.cast("long").cast("string"), F.lit(".0")), F.lit("nan"))
+
+
 def integer_text(value: Column) -> Column:
     return value.cast("long").cast("string")
 
@@ -48,7 +56,12 @@ def boolean_text(value: Column) -> Column:
     return F.when(value, F.lit("True")).when(~value, F.lit("False"))
 
 
-def surrogate_key(*texts: Column) -> Column:
-    """SHA-256 hex of the texts joined without separator, spaces deleted; null if any text is null."""
+def surrogate_key(*texts: Column, drop_spaces: bool = True) -> Column:
+    """SHA-256 hex of the texts joined without separator, spaces deleted; null if any text is null.
+
+    ``drop_spaces=False`` skips the space removal for texts that cannot hold spaces (numbers).
+    """
     joined = F.concat(*texts)
-    return F.sha2(F.replace(joined, F.lit(" "), F.lit("")), 256)
+    if drop_spaces:
+        joined = F.replace(joined, F.lit(" "), F.lit(""))
+    return F.sha2(joined, 256)

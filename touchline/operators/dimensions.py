@@ -31,14 +31,17 @@ def team_candidates(first_documents: DataFrame) -> DataFrame:
     ).select("match_id", *TEAM_COLUMNS)
 
 
-def _lowest_match(valid: DataFrame, columns: list[str]) -> DataFrame:
+def _lowest_match(candidates: DataFrame, rules: Rules, columns: list[str]) -> DataFrame:
+    """One valid row per id, taken whole from its lowest match id; rule breakers take no part."""
+    valid = ~rules.broken()
     keep = F.struct(*[F.col(c) for c in columns if c != "id"])
-    return valid.groupBy("id").agg(F.min_by(keep, F.col("match_id")).alias("r")).select("id", "r.*")
+    first = F.min_by(F.when(valid, keep), F.when(valid, F.col("match_id"))).alias("r")
+    return candidates.groupBy("id").agg(first).where(F.col("r").isNotNull()).select("id", "r.*")
 
 
 def team_dim(first_documents: DataFrame) -> DataFrame:
     """One valid row per team id, from its lowest match id; text kept exactly as given."""
-    return _lowest_match(TEAM_RULES.valid(team_candidates(first_documents)), TEAM_COLUMNS)
+    return _lowest_match(team_candidates(first_documents), TEAM_RULES, TEAM_COLUMNS)
 
 
 def player_candidates(first_documents: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def player_candidates(first_documents: DataFrame) -> DataFrame:
 
 def player_dim(first_documents: DataFrame) -> DataFrame:
     """One valid identity row per player id, from its lowest match id; birthday as a date."""
-    rows = _lowest_match(PLAYER_RULES.valid(player_candidates(first_documents)), PLAYER_COLUMNS)
+    rows = _lowest_match(player_candidates(first_documents), PLAYER_RULES, PLAYER_COLUMNS)
     return rows.withColumn("birthday", calendar_date(F.col("birthday"))).select(*PLAYER_COLUMNS)
 
 

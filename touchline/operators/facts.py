@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.keys import boolean_text, float_text, integer_text, surrogate_key
+from touchline.functions.keys import boolean_text, float_text, integer_text, surrogate_key, whole_float_text
 from touchline.operators.constraints import Rules
 from touchline.sources.feed import identified_positions
 
@@ -36,20 +36,42 @@ PERFORMANCE_COLUMNS = [
 ]
 
 
-def spatial_key():
-    return surrogate_key(
-        *[float_text(F.col(c)) for c in ("trackable_object", "period", "timestamp", "x", "y", "z", "match_id")]
+def _first_valid_per_id(candidates: DataFrame, rules: Rules, row, columns: list[str]) -> DataFrame:
+    """The least valid row (struct order) per id; rule breakers take no part.
+
+    The rule check is evaluated inside the aggregation, so it is computed once
+    per row together with the id rather than pushed below it as a filter.
+    """
+    first = F.min(F.when(~rules.broken(), row)).alias("r")
+    return (
+        candidates.groupBy("id")
+        .agg(first)
+        .where(F.col("r").isNotNull())
+        .select("id", *[f"r.{c}" for c in columns[1:]])
     )
 
 
-def spatial_positions(frames: DataFrame) -> DataFrame:
-    """Identified positions with their id, repeats still present."""
-    return identified_positions(frames).withColumn("id", spatial_key())
+def spatial_key():
+    """Hash of object, period, clock, x, y, z and match, each written as a double."""
+    return surrogate_key(
+        whole_float_text(F.col("trackable_object")),
+        whole_float_text(F.col("period")),
+        float_text(F.col("timestamp")),
+        float_text(F.col("x")),
+        float_text(F.col("y")),
+        float_text(F.col("z")),
+        whole_float_text(F.col("match_id")),
+        drop_spaces=False,
+    )
 
 
 def spatial_candidates(frames: DataFrame) -> DataFrame:
-    """Distinct identified positions (nulls equal), the rows offered to the spatial fact."""
-    return spatial_positions(frames).distinct()
+    """Distinct identified positions (nulls equal) with their id: the rows offered to the spatial fact.
+
+    The distinct runs on the seven numeric columns, a hash aggregation with
+    map-side combining; the id is computed once per distinct position.
+    """
+    return identified_positions(frames).distinct().withColumn("id", spatial_key())
 
 
 def spatial_fact(frames: DataFrame) -> DataFrame:
@@ -59,18 +81,25 @@ def spatial_fact(frames: DataFrame) -> DataFrame:
     out. Of distinct positions sharing an id the first by timestamp, x, y, z
     (nulls first) is kept.
     """
-    valid = SPATIAL_RULES.valid(spatial_positions(frames))
-    first = F.min(F.struct("timestamp", "x", "y", "z", "trackable_object", "period", "match_id"))
-    return valid.groupBy("id").agg(first.alias("r")).select("id", *[f"r.{c}" for c in SPATIAL_COLUMNS[1:]])
+    row = F.struct("timestamp", "x", "y", "z", "trackable_object", "period", "match_id")
+    return _first_valid_per_id(spatial_candidates(frames), SPATIAL_RULES, row, SPATIAL_COLUMNS)
 
 
 def spatial_violations(frames: DataFrame) -> DataFrame:
-    broken = spatial_positions(frames).where(SPATIAL_RULES.broken()).distinct()
+    missing = F.col("match_id").isNull() | F.col("period").isNull() | F.col("timestamp").isNull()
+    broken = identified_positions(frames).where(missing).distinct().withColumn("id", spatial_key())
     return SPATIAL_RULES.violations(broken, F.col("id"), F.col("match_id"))
 
 
 def possession_key():
-    return surrogate_key(*[float_text(F.col(c)) for c in ("trackable_object", "timestamp", "match_id", "team_id")])
+    """Hash of holder, clock, match and team, each written as a double."""
+    return surrogate_key(
+        whole_float_text(F.col("trackable_object")),
+        float_text(F.col("timestamp")),
+        whole_float_text(F.col("match_id")),
+        whole_float_text(F.col("team_id")),
+        drop_spaces=False,
+    )
 
 
 def possession_candidates(frames: DataFrame, info: DataFrame) -> DataFrame:
@@ -90,9 +119,8 @@ def possession_candidates(frames: DataFrame, info: DataFrame) -> DataFrame:
 
 
 def possession_fact(frames: DataFrame, info: DataFrame) -> DataFrame:
-    valid = POSSESSION_RULES.valid(possession_candidates(frames, info))
-    first = F.min(F.struct("timestamp", "trackable_object", "team_id", "match_id"))
-    return valid.groupBy("id").agg(first.alias("r")).select("id", *[f"r.{c}" for c in POSSESSION_COLUMNS[1:]])
+    row = F.struct("timestamp", "trackable_object", "team_id", "match_id")
+    return _first_valid_per_id(possession_candidates(frames, info), POSSESSION_RULES, row, POSSESSION_COLUMNS)
 
 
 def possession_violations(frames: DataFrame, info: DataFrame) -> DataFrame:
@@ -134,9 +162,8 @@ def performance_candidates(info: DataFrame) -> DataFrame:
 
 def player_performance_fact(info: DataFrame) -> DataFrame:
     """Time played, role, goals, cards and injury per match and player; lowest player id per id."""
-    valid = PERFORMANCE_RULES.valid(performance_candidates(info))
-    first = F.min(F.struct(*[F.col(c) for c in PERFORMANCE_COLUMNS[2:]], F.col("match_id")))
-    return valid.groupBy("id").agg(first.alias("r")).select("id", *[f"r.{c}" for c in PERFORMANCE_COLUMNS[1:]])
+    row = F.struct(*[F.col(c) for c in PERFORMANCE_COLUMNS[2:]], F.col("match_id"))
+    return _first_valid_per_id(performance_candidates(info), PERFORMANCE_RULES, row, PERFORMANCE_COLUMNS)
 
 
 def performance_violations(info: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from touchline.operators import dimensions, facts
@@ -31,15 +32,16 @@ from touchline.sources import documents, feed
 
 FACT_TABLES = {"player_performance_fact", "spatial_fact", "possession_fact"}
 QUARANTINE = "star_rejects"
+QUARANTINE_SCHEMA = "table_name string, match_id bigint, row_id string, rule string, column_name string"
 
 
 def table_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str, schema: str | T.StructType) -> bool:
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema(schema).parquet(path).schema
         return True
     except AnalysisException:
         return False
@@ -49,7 +51,7 @@ def create_tables(spark: SparkSession, warehouse: str) -> None:
     """Create each absent stored table empty, with its stored types."""
     for table in TABLE_ORDER:
         path = table_path(warehouse, table)
-        if not _exists(spark, path):
+        if not _exists(spark, path, STORED[table]):
             empty = spark.createDataFrame([], STORED[table])
             writer = empty.write.mode("errorifexists")
             if table in FACT_TABLES:
@@ -81,11 +83,12 @@ def append_new(spark: SparkSession, warehouse: str, table: str, rows: DataFrame)
     columns = [f.name for f in STORED[table].fields]
     fresh = new_rows(spark, warehouse, table, rows.select(*columns))
     written = Observation(f"{table}_written")
-    fresh = fresh.observe(written, F.count(F.lit(1)).alias("rows"))
     if table in FACT_TABLES:
-        fresh = fresh.repartitionByRange("match_id", "id")
+        # Counted after the range partitioning, whose sampling pass would count rows twice.
+        fresh = fresh.repartitionByRange("match_id", "id").observe(written, F.count(F.lit(1)).alias("rows"))
         fresh.write.mode("append").partitionBy("match_id").parquet(table_path(warehouse, table))
     else:
+        fresh = fresh.observe(written, F.count(F.lit(1)).alias("rows"))
         fresh.write.mode("append").parquet(table_path(warehouse, table))
     return int(written.get.get("rows", 0))
 
@@ -145,7 +148,7 @@ class StarInputs:
 def quarantine(spark: SparkSession, warehouse: str, violations: DataFrame) -> None:
     """Append rule breakers not quarantined yet (nulls compare equal), so reruns add nothing."""
     path = table_path(warehouse, QUARANTINE)
-    if _exists(spark, path):
+    if _exists(spark, path, QUARANTINE_SCHEMA):
         stored = spark.read.parquet(path).select(*VIOLATION_COLUMNS)
         condition = [violations[c].eqNullSafe(stored[c]) for c in VIOLATION_COLUMNS]
         violations = violations.join(stored, condition, "left_anti")

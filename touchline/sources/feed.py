@@ -33,52 +33,79 @@ def match_id_from_file(path: Column) -> Column:
     return try_cast(F.regexp_extract(path, MATCH_ID_FROM_FILE, 1), "long")
 
 
-def parse_frame(line: Column) -> Column:
-    """The frame struct of a good line, else null."""
-    frames = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(FRAME), JSON_OPTIONS)
+def parse_frames(line: Column) -> Column:
+    """The line read as a list of frames; a good line gives exactly one."""
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(FRAME), JSON_OPTIONS)
+
+
+def single_frame(line: Column, frames: Column) -> Column:
+    """The frame of a good line, else null. ``frames`` is ``parse_frames(line)``, computed once."""
     single = F.coalesce(F.size(frames) == 1, F.lit(False))
-    return F.when(single & ~line.startswith(BYTE_ORDER_MARK) & ~line.rlike(NON_FINITE_TOKEN), F.get(frames, 0))
+    # A substring test first keeps the pattern off almost every line.
+    non_finite = (line.contains("Infinity") | line.contains("INF")) & line.rlike(NON_FINITE_TOKEN)
+    return F.when(single & ~line.startswith(BYTE_ORDER_MARK) & ~non_finite, F.get(frames, 0))
 
 
 def reject_reason(line: Column, frame: Column) -> Column:
     return F.when(line.rlike(r"^\s*$"), F.lit("blank")).when(frame.isNull(), F.lit("malformed"))
 
 
-def parse_lines(feed: DataFrame) -> DataFrame:
-    """Every landed row with its frame columns and, for bad lines, a reject reason.
+def _keep(value: Column) -> Column:
+    """Zero or one rows: ``value`` when it is not null.
 
-    Rows are not deduplicated here: jobs that only take distinct values or
-    maxima need no deduplication, and the others deduplicate narrow columns.
+    Used with ``inline`` in place of a filter: a filter on the parse result
+    would be pushed below a preceding repartition, back into the scan task.
     """
-    parsed = feed.select(
+    return F.filter(F.array(value), lambda v: v.isNotNull())
+
+
+def _parsed(feed: DataFrame) -> DataFrame:
+    # The parse is its own projection, so the parser runs once per line.
+    return feed.select(
         "source_file",
         "line_no",
         "received_at",
         "line",
-        match_id_from_file(F.col("source_file")).alias("match_id"),
-        parse_frame(F.col("line")).alias("f"),
-    )
-    return parsed.select(
+        parse_frames(F.col("line")).alias("_frames"),
+    ).select(
         "source_file",
         "line_no",
         "received_at",
         "line",
-        "match_id",
-        reject_reason(F.col("line"), F.col("f")).alias("reason"),
-        F.col("f.frame").alias("frame"),
-        F.col("f.period").alias("period"),
-        F.col("f.timestamp").alias("clock"),
-        clock_to_seconds(F.col("f.timestamp")).alias("clock_seconds"),
-        F.col("f.possession.group").alias("possession_group"),
-        F.col("f.possession.trackable_object").alias("possession_object"),
-        F.coalesce(F.size("f.data"), F.lit(0)).alias("n_objects"),
-        F.col("f.data").alias("data"),
+        single_frame(F.col("line"), F.col("_frames")).alias("f"),
     )
 
 
 def good_frames(feed: DataFrame) -> DataFrame:
-    """Parsed good lines, with copies still present (see ``parse_lines``)."""
-    return parse_lines(feed).where(F.col("reason").isNull()).drop("reason", "line")
+    """Parsed good lines with their object lists, copies still present.
+
+    Jobs that only take distinct values or maxima need no deduplication, and
+    the others deduplicate narrow columns.
+    """
+    frames = _parsed(feed).select("source_file", "line_no", "received_at", F.inline(_keep(F.col("f"))))
+    return frames.select(
+        "source_file",
+        "line_no",
+        "received_at",
+        match_id_from_file(F.col("source_file")).alias("match_id"),
+        "frame",
+        "period",
+        F.col("timestamp").alias("clock"),
+        clock_to_seconds(F.col("timestamp")).alias("clock_seconds"),
+        F.col("possession.group").alias("possession_group"),
+        F.col("possession.trackable_object").alias("possession_object"),
+        F.coalesce(F.size("data"), F.lit(0)).alias("n_objects"),
+        "data",
+    )
+
+
+def bad_lines(feed: DataFrame) -> DataFrame:
+    """Landed rows whose line is not one strict JSON object, with reason ``blank`` or ``malformed``."""
+    parsed = _parsed(feed)
+    bad = F.struct(
+        "source_file", "line_no", "received_at", "line", reject_reason(F.col("line"), F.col("f")).alias("reason")
+    )
+    return parsed.select(F.inline(_keep(F.when(F.col("f").isNull(), bad))))
 
 
 FRAME_COLUMNS = [
@@ -109,12 +136,7 @@ def parse_feed_lines(frames: DataFrame) -> DataFrame:
 
 def reject_feed_lines(feed: DataFrame) -> DataFrame:
     """One row per distinct bad line, as landed, with reason ``blank`` or ``malformed``."""
-    return (
-        parse_lines(feed)
-        .where(F.col("reason").isNotNull())
-        .select("source_file", "line_no", "received_at", "line", "reason")
-        .dropDuplicates(["source_file", "line_no"])
-    )
+    return bad_lines(feed).dropDuplicates(["source_file", "line_no"])
 
 
 def rejects_per_file(rejects: DataFrame) -> DataFrame:

@@ -86,3 +86,11 @@ def test_kickoff_ignores_zone_and_accepts_space(spark):
 def test_calendar_date_rejects_impossible_days(spark):
     got = one_column(spark, ["1996-02-29", "2001-02-29", "1995-1-1", None], "string", calendar_date)
     assert [None if d is None else d.isoformat() for d in got] == ["1996-02-29", None, None, None]
+
+
+def test_repr_text_matches_python_float_printing(spark):
+    from touchline.functions.keys import repr_text
+
+    values = [55.0, 0.5, 1e-05, 1.5e-05, 0.0001, 10000000.0, 1e16, 2.5e16, -3e-07, None, 0.0]
+    got = one_column(spark, values, "double", repr_text)
+    assert got == ["nan" if v is None else repr(v) for v in values]

@@ -65,3 +65,27 @@ def surrogate_key(*texts: Column, drop_spaces: bool = True) -> Column:
     if drop_spaces:
         joined = F.replace(joined, F.lit(" "), F.lit(""))
     return F.sha2(joined, 256)
+
+
+def repr_text(value: Column) -> Column:
+    """Write a double as Python prints a float: plain from 1e-4 up to 1e16, else ``1e-05`` style.
+
+    Warehouses filled by a row-by-row Python loader hold ids hashed from this
+    rendering; it differs from ``float_text`` only outside that range.
+    """
+    as_double = value.cast("double")
+    text = as_double.cast("string")
+    magnitude = F.abs(as_double)
+    plain = (magnitude == 0) | ((magnitude >= 1e-4) & (magnitude < 1e16))
+    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", "")
+    exponent = F.substring_index(text, "E", -1).cast("int")
+    scientific = F.concat(
+        mantissa,
+        F.lit("e"),
+        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
+    )
+    return (
+        F.when(text.isNull() | (text == "NaN") | text.contains("Infinity") | plain, float_text(value))
+        .otherwise(scientific)
+    )

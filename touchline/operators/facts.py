@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.keys import boolean_text, float_text, integer_text, surrogate_key, whole_float_text
+from touchline.functions.keys import boolean_text, float_text, integer_text, repr_text, surrogate_key, whole_float_text
 from touchline.operators.constraints import Rules
 from touchline.sources.feed import identified_positions
 
@@ -193,3 +193,44 @@ def surrogate_key_collisions(frames: DataFrame, info: DataFrame) -> DataFrame:
         )
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def loader_compatible_ids(frames: DataFrame, info: DataFrame) -> DataFrame:
+    """Each fact id beside the id a row-by-row Python loader stored for the same row.
+
+    That loader wrote every value of an all-numeric row as a Python float
+    (exponent form below 1e-4 and from 1e16) and integers of mixed rows as
+    integers. The two ids differ only for rows holding such magnitudes.
+    """
+    spatial = spatial_candidates(frames).select(
+        F.lit("spatial_fact").alias("table_name"),
+        "id",
+        surrogate_key(
+            *[repr_text(F.col(c)) for c in ("trackable_object", "period", "timestamp", "x", "y", "z", "match_id")],
+            drop_spaces=False,
+        ).alias("reference_id"),
+    )
+    possession = possession_candidates(frames, info).select(
+        F.lit("possession_fact").alias("table_name"),
+        "id",
+        surrogate_key(
+            *[repr_text(F.col(c)) for c in ("trackable_object", "timestamp", "match_id", "team_id")], drop_spaces=False
+        ).alias("reference_id"),
+    )
+    performance = performance_candidates(info).select(
+        F.lit("player_performance_fact").alias("table_name"),
+        "id",
+        surrogate_key(
+            integer_text(F.col("match_id")),
+            integer_text(F.col("player_id")),
+            integer_text(F.col("team_id")),
+            repr_text(F.col("seconds_exact")),
+            F.col("player_role"),
+            integer_text(F.col("goal")),
+            integer_text(F.col("yellow_card")),
+            integer_text(F.col("red_card")),
+            boolean_text(F.col("injured")),
+            integer_text(F.col("own_goal")),
+        ).alias("reference_id"),
+    )
+    return spatial.unionByName(possession).unionByName(performance).where(F.col("id").isNotNull()).distinct()

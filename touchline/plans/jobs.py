@@ -145,6 +145,11 @@ def surrogate_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return facts.surrogate_key_collisions(inputs.frames, inputs.player_info)
 
 
+def reference_exact_hash_ids(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return facts.loader_compatible_ids(inputs.frames, inputs.player_info)
+
+
 def reject_star_rows(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).star().violations()
 

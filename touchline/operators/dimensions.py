@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.text import calendar_date, full_name, kickoff_local
 from touchline.operators.constraints import Rules
 from touchline.schemas import STORED
-from touchline.sources.documents import roster_entries
+from touchline.sources.documents import FIRST_MATCH_DOCUMENTS_SQL, roster_entries
 
 TEAM_RULES = Rules.of("team_dim")
 PLAYER_RULES = Rules.of("player_dim", dates=["birthday"])
@@ -24,6 +24,33 @@ PLAYER_COLUMNS = ["id", "first_name", "last_name", "short_name", "birthday", "ge
 MATCH_COLUMNS = [f.name for f in STORED["match_dim"].fields]
 
 
+# The team dimension in SQL, over ``match_documents``.
+TEAM_DIM_SQL = f"""
+WITH {FIRST_MATCH_DOCUMENTS_SQL},
+candidates AS (
+    SELECT id AS match_id, home_team AS t FROM first_match_documents
+    UNION ALL
+    SELECT id AS match_id, away_team AS t FROM first_match_documents
+),
+valid AS (
+    SELECT match_id, t.id AS id, t.name AS name, t.short_name AS short_name, t.acronym AS acronym
+    FROM candidates
+    WHERE t.id IS NOT NULL AND t.name IS NOT NULL AND t.short_name IS NOT NULL
+      AND length(t.name) <= 255 AND length(t.short_name) <= 255
+      AND (t.acronym IS NULL OR length(t.acronym) <= 10)
+)
+SELECT id, name, short_name, acronym FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY match_id) AS pick FROM valid
+) WHERE pick = 1
+"""
+
+# Teams to append: the team dimension's rows whose id is not stored yet, in SQL.
+NEW_TEAMS_SQL = f"""
+SELECT * FROM ({TEAM_DIM_SQL}) AS team_dim
+WHERE id NOT IN (SELECT id FROM warehouse_teams)
+"""
+
+
 def team_candidates(first_documents: DataFrame) -> DataFrame:
     """The home and away team of every document, tagged with the match id."""
     return first_documents.select(

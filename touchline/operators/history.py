@@ -12,7 +12,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import kickoff_local
-from touchline.sources.documents import roster_entries
+from touchline.sources.documents import FIRST_MATCH_DOCUMENTS_SQL, roster_entries
+
+# The league table in SQL, over ``match_documents``.
+STANDINGS_SQL = f"""
+WITH {FIRST_MATCH_DOCUMENTS_SQL},
+sides AS (
+    SELECT competition_edition.name AS competition, home_team.id AS team_id,
+           home_team_score AS goals_for, away_team_score AS goals_against
+    FROM first_match_documents WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+    UNION ALL
+    SELECT competition_edition.name, away_team.id, away_team_score, home_team_score
+    FROM first_match_documents WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+)
+SELECT competition, team_id,
+       count(*) AS played,
+       count(*) FILTER (WHERE goals_for > goals_against) AS won,
+       count(*) FILTER (WHERE goals_for = goals_against) AS drawn,
+       count(*) FILTER (WHERE goals_for < goals_against) AS lost,
+       CAST(sum(goals_for) AS BIGINT) AS goals_for,
+       CAST(sum(goals_against) AS BIGINT) AS goals_against,
+       3 * count(*) FILTER (WHERE goals_for > goals_against) + count(*) FILTER (WHERE goals_for = goals_against) AS points
+FROM sides GROUP BY competition, team_id
+"""
 
 
 def _versions(observations: DataFrame, attributes: list[str]) -> DataFrame:

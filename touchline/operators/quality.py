@@ -11,6 +11,25 @@ from touchline.schemas import DOCUMENT_CONTENT_COLUMNS
 from touchline.sources.documents import roster_entries
 from touchline.sources.feed import match_id_from_file
 
+# Rows landed twice and lines re-sent under a new line number, per feed file, in SQL.
+DUPLICATE_FEED_LINES_SQL = r"""
+WITH per_file AS (
+    SELECT source_file, count(*) AS landed_rows, count(DISTINCT line_no) AS lines FROM feed_lines GROUP BY source_file
+),
+distinct_lines AS (SELECT DISTINCT source_file, line_no, line FROM feed_lines WHERE length(line) > 0),
+repeats AS (
+    SELECT source_file, sum(copies - 1) AS resent FROM (
+        SELECT source_file, line, count(*) AS copies FROM distinct_lines GROUP BY source_file, line
+    ) GROUP BY source_file
+)
+SELECT p.source_file,
+       TRY_CAST(regexp_extract(p.source_file, '(\d+)_tracking[^/]*$', 1) AS BIGINT) AS match_id,
+       p.landed_rows,
+       p.landed_rows - p.lines AS landed_twice,
+       CAST(coalesce(r.resent, 0) AS BIGINT) AS resent
+FROM per_file p LEFT JOIN repeats r USING (source_file)
+"""
+
 # Line-number scans run in blocks of this many lines per file.
 LINE_BLOCK = 1 << 16
 # Gap scans run in blocks of this many clock seconds per match and period.

@@ -15,6 +15,15 @@ from touchline.schemas import DOCUMENT_CONTENT_COLUMNS, MATCH_DOCUMENT
 
 DOCUMENT_COLUMNS = ["source_file", "received_at", *DOCUMENT_CONTENT_COLUMNS]
 
+# SQL form of ``first_match_documents``: a WITH-clause entry over ``match_documents``.
+FIRST_MATCH_DOCUMENTS_SQL = """
+first_match_documents AS (
+    SELECT * EXCLUDE (delivery_rank) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, source_file) AS delivery_rank
+        FROM match_documents
+    ) WHERE delivery_rank = 1
+)"""
+
 
 def read_metadata_files(spark: SparkSession, folder: str, pattern: str = "*_metadata.json") -> DataFrame:
     """Read whole-file JSON metadata documents under ``folder`` with the fixed schema.

@@ -66,12 +66,17 @@ def spatial_key():
 
 
 def spatial_candidates(frames: DataFrame) -> DataFrame:
-    """Distinct identified positions (nulls equal) with their id: the rows offered to the spatial fact.
+    """Distinct identified positions (nulls equal) with their id: the rows offered to the spatial fact."""
+    return spatial_candidates_of(identified_positions(frames))
+
+
+def spatial_candidates_of(positions: DataFrame) -> DataFrame:
+    """Distinct positions with their id; ``positions`` as from ``feed.positions_of``.
 
     The distinct runs on the seven numeric columns, a hash aggregation with
     map-side combining; the id is computed once per distinct position.
     """
-    return identified_positions(frames).distinct().withColumn("id", spatial_key())
+    return positions.distinct().withColumn("id", spatial_key())
 
 
 def spatial_fact(frames: DataFrame) -> DataFrame:
@@ -81,13 +86,23 @@ def spatial_fact(frames: DataFrame) -> DataFrame:
     out. Of distinct positions sharing an id the first by timestamp, x, y, z
     (nulls first) is kept.
     """
+    return spatial_fact_of(identified_positions(frames))
+
+
+def spatial_fact_of(positions: DataFrame) -> DataFrame:
+    """The spatial fact from identified positions (see ``spatial_fact``)."""
     row = F.struct("timestamp", "x", "y", "z", "trackable_object", "period", "match_id")
-    return _first_valid_per_id(spatial_candidates(frames), SPATIAL_RULES, row, SPATIAL_COLUMNS)
+    return _first_valid_per_id(spatial_candidates_of(positions), SPATIAL_RULES, row, SPATIAL_COLUMNS)
 
 
 def spatial_violations(frames: DataFrame) -> DataFrame:
+    return spatial_violations_of(identified_positions(frames))
+
+
+def spatial_violations_of(positions: DataFrame) -> DataFrame:
+    """Distinct positions lacking match, period or clock, one row per broken rule."""
     missing = F.col("match_id").isNull() | F.col("period").isNull() | F.col("timestamp").isNull()
-    broken = identified_positions(frames).where(missing).distinct().withColumn("id", spatial_key())
+    broken = positions.where(missing).distinct().withColumn("id", spatial_key())
     return SPATIAL_RULES.violations(broken, F.col("id"), F.col("match_id"))
 
 
@@ -105,6 +120,9 @@ def possession_key():
 def possession_candidates(frames: DataFrame, info: DataFrame) -> DataFrame:
     """Distinct holder and clock pairs per match, joined to the holder's roster team.
 
+    ``frames`` needs match_id, possession_object and clock_seconds (parsed
+    frames or their observations; repeats do not matter).
+
     Period is ignored. Holders on no roster of their match are dropped; a
     holder listed for two teams gives two rows. The roster side is small and
     adaptive execution broadcasts it when its measured size allows.
@@ -119,12 +137,20 @@ def possession_candidates(frames: DataFrame, info: DataFrame) -> DataFrame:
 
 
 def possession_fact(frames: DataFrame, info: DataFrame) -> DataFrame:
+    return possession_fact_of(possession_candidates(frames, info))
+
+
+def possession_fact_of(candidates: DataFrame) -> DataFrame:
+    """The possession fact from its candidates: the least valid row per id."""
     row = F.struct("timestamp", "trackable_object", "team_id", "match_id")
-    return _first_valid_per_id(possession_candidates(frames, info), POSSESSION_RULES, row, POSSESSION_COLUMNS)
+    return _first_valid_per_id(candidates, POSSESSION_RULES, row, POSSESSION_COLUMNS)
 
 
 def possession_violations(frames: DataFrame, info: DataFrame) -> DataFrame:
-    candidates = possession_candidates(frames, info)
+    return possession_violations_of(possession_candidates(frames, info))
+
+
+def possession_violations_of(candidates: DataFrame) -> DataFrame:
     return POSSESSION_RULES.violations(candidates, F.col("id"), F.col("match_id"))
 
 

@@ -11,8 +11,8 @@ The load is safe to stop and rerun:
 
 Facts are stored partitioned by ``match_id`` so per-match reads and the
 new-id check touch only the matches involved. Before a fact is written it is
-range-partitioned on (match_id, id): a large match spreads over many tasks
-while each task writes only a few match folders.
+rebalanced on ``match_id``: adaptive execution splits a large match over many
+tasks and merges small ones, so each task writes only a few match folders.
 """
 
 from __future__ import annotations
@@ -83,42 +83,65 @@ def append_new(spark: SparkSession, warehouse: str, table: str, rows: DataFrame)
     columns = [f.name for f in STORED[table].fields]
     fresh = new_rows(spark, warehouse, table, rows.select(*columns))
     written = Observation(f"{table}_written")
+    plain = fresh
     if table in FACT_TABLES:
-        # Counted after the range partitioning, whose sampling pass would count rows twice.
-        fresh = fresh.repartitionByRange("match_id", "id").observe(written, F.count(F.lit(1)).alias("rows"))
+        # Rebalancing on match_id lets adaptive execution split a large match over
+        # several tasks and merge small ones, so each task writes few match folders.
+        fresh = fresh.observe(written, F.count(F.lit(1)).alias("rows")).hint("rebalance", "match_id")
         fresh.write.mode("append").partitionBy("match_id").parquet(table_path(warehouse, table))
     else:
         fresh = fresh.observe(written, F.count(F.lit(1)).alias("rows"))
         fresh.write.mode("append").parquet(table_path(warehouse, table))
-    return int(written.get.get("rows", 0))
+    return _observed_rows(written, plain)
+
+
+def _observed_rows(written: Observation, fresh: DataFrame) -> int:
+    """Rows counted during the write.
+
+    When the new rows are found empty while planning, the counting step is
+    planned away and reports nothing; they are then counted directly.
+    """
+    try:
+        return int(written.get.get("rows", 0))
+    except Exception:
+        return fresh.count()
 
 
 @dataclass
 class StarInputs:
-    """Everything the builders need, derived once from the landed feed and documents."""
+    """Everything the builders need, derived once from the landed feed and documents.
 
-    frames: DataFrame
+    ``observations`` is the flat numeric table of every tracked object of every
+    good line (see ``feed.frame_observations``); positions, possession holders
+    and match end times all come from it, so the feed is parsed once per load.
+    """
+
+    observations: DataFrame
     first_documents: DataFrame
     player_info: DataFrame
+    possession: DataFrame
 
     @classmethod
     def of(cls, feed_lines: DataFrame, match_documents: DataFrame) -> "StarInputs":
-        frames = feed.good_frames(feed_lines)
+        observations = feed.frame_observations(feed.good_frames(feed_lines))
         first = documents.first_match_documents(match_documents)
-        info = documents.player_info(first, feed.match_end_time(frames))
-        return cls(frames, first, info)
+        info = documents.player_info(first, feed.match_end_time(observations))
+        return cls(observations, first, info, facts.possession_candidates(observations, info))
 
     def persist(self) -> "StarInputs":
-        """Keep the parsed frames for the builders that share them; lost blocks are recomputed."""
-        self.frames = self.frames.persist(StorageLevel.MEMORY_AND_DISK)
-        self.first_documents = self.first_documents.persist(StorageLevel.MEMORY_AND_DISK)
-        self.player_info = self.player_info.persist(StorageLevel.MEMORY_AND_DISK)
+        """Keep the shared inputs for the builders; lost blocks are recomputed from the landed tables."""
+        for name in ("observations", "first_documents", "player_info", "possession"):
+            setattr(self, name, getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK))
         return self
 
     def unpersist(self) -> None:
-        for frame in (self.frames, self.first_documents, self.player_info):
+        for frame in (self.observations, self.first_documents, self.player_info, self.possession):
             frame.unpersist()
 
+    @property
+    def positions(self) -> DataFrame:
+        return feed.positions_of(self.observations)
+
     def builder(self, table: str) -> DataFrame:
         if table == "team_dim":
             return dimensions.team_dim(self.first_documents)
@@ -129,9 +152,9 @@ class StarInputs:
         if table == "player_performance_fact":
             return facts.player_performance_fact(self.player_info)
         if table == "spatial_fact":
-            return facts.spatial_fact(self.frames)
+            return facts.spatial_fact_of(self.positions)
         if table == "possession_fact":
-            return facts.possession_fact(self.frames, self.player_info)
+            return facts.possession_fact_of(self.possession)
         raise ValueError(f"unknown table {table}")
 
     def violations(self) -> DataFrame:
@@ -139,8 +162,8 @@ class StarInputs:
         return (
             dimensions.dimension_violations(self.first_documents)
             .unionByName(facts.performance_violations(self.player_info))
-            .unionByName(facts.spatial_violations(self.frames))
-            .unionByName(facts.possession_violations(self.frames, self.player_info))
+            .unionByName(facts.spatial_violations_of(self.positions))
+            .unionByName(facts.possession_violations_of(self.possession))
             .select(*VIOLATION_COLUMNS)
         )
 
@@ -171,14 +194,16 @@ def load_star_schema(
     create_tables(spark, warehouse)
     inputs = StarInputs.of(feed_lines, match_documents).persist()
     try:
+        # Rule breakers are few; they are kept for the count and the quarantine write.
         violations = inputs.violations().persist(StorageLevel.MEMORY_AND_DISK)
+        per_table = violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
+        rejected = {r["table_name"]: r["n"] for r in per_table}
         quarantine(spark, warehouse, violations)
-        rejected = {r["table_name"]: r["n"] for r in violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        violations.unpersist()
         report = []
         for table in tables or TABLE_ORDER:
             written = append_new(spark, warehouse, table, inputs.builder(table))
             report.append((table, written, int(rejected.get(table, 0))))
-        violations.unpersist()
     finally:
         inputs.unpersist()
     return spark.createDataFrame(report, "table_name string, rows_written bigint, rows_rejected bigint")

@@ -22,17 +22,20 @@ def build_session(
     app_name: str = "touchline",
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
     """Create (or reuse) a session with adaptive execution turned on.
 
     Adaptive query execution re-plans joins at run time: a side whose measured
     size is under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, any
     larger side goes through a sort-merge join, and skewed join partitions are
-    split. Timestamps are handled in UTC.
+    split. Timestamps are handled in UTC. ``driver_memory`` only matters for
+    local mode, where the driver also runs the tasks.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -185,6 +185,26 @@ def _explode_tracks(frames: DataFrame, outer: bool) -> DataFrame:
     )
 
 
+def frame_observations(frames: DataFrame) -> DataFrame:
+    """One flat, all-numeric row per tracked object of every good line (copies included).
+
+    A frame with no objects gives one row with a null object. The frame's
+    match, period, clock and possession holder stand beside each object, so
+    positions, possession holders and match end times can all be taken from
+    this one table; jobs that keep distinct values or maxima need no line
+    deduplication.
+    """
+    narrow = frames.select("match_id", "period", "clock_seconds", "possession_object", "data")
+    return _explode_tracks(narrow, outer=True)
+
+
+def positions_of(observations: DataFrame) -> DataFrame:
+    """Identified objects' positions: (match_id, trackable_object, period, timestamp, x, y, z)."""
+    return observations.where(F.col("trackable_object").isNotNull()).select(
+        "match_id", "trackable_object", "period", F.col("clock_seconds").alias("timestamp"), "x", "y", "z"
+    )
+
+
 def identified_positions(frames: DataFrame) -> DataFrame:
     """Tracked objects with an id, from every good line, copies included.
 
@@ -192,11 +212,7 @@ def identified_positions(frames: DataFrame) -> DataFrame:
     copies need no separate deduplication (and no shuffle of the raw text).
     """
     narrow = frames.select("match_id", "period", "clock_seconds", "data")
-    return (
-        _explode_tracks(narrow, outer=False)
-        .where(F.col("trackable_object").isNotNull())
-        .select("match_id", "trackable_object", "period", F.col("clock_seconds").alias("timestamp"), "x", "y", "z")
-    )
+    return positions_of(_explode_tracks(narrow, outer=False))
 
 
 def match_end_time(frames: DataFrame) -> DataFrame:

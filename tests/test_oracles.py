@@ -5,10 +5,11 @@ import math
 import duckdb
 import pytest
 
-from touchline.operators.dimensions import NEW_TEAMS_SQL, TEAM_DIM_SQL
+from touchline.operators.dimensions import MATCH_DIM_SQL, NEW_TEAMS_SQL, PLAYER_DIM_SQL, TEAM_DIM_SQL
 from touchline.operators.history import STANDINGS_SQL
 from touchline.operators.quality import DUPLICATE_FEED_LINES_SQL
 from touchline.plans import jobs
+from touchline.sources.documents import CLOCK_MINUTES_SQL
 
 TABLES = ["feed_lines", "match_documents", "warehouse_teams", "warehouse_players"]
 CASES = [
@@ -16,6 +17,9 @@ CASES = [
     ("team_dim", jobs.team_dim, TEAM_DIM_SQL),
     ("append_new_teams", jobs.append_new_teams, NEW_TEAMS_SQL),
     ("duplicate_feed_lines", jobs.duplicate_feed_lines, DUPLICATE_FEED_LINES_SQL),
+    ("match_dim", jobs.match_dim, MATCH_DIM_SQL),
+    ("player_dim", jobs.player_dim, PLAYER_DIM_SQL),
+    ("clock_to_minutes", jobs.clock_to_minutes, CLOCK_MINUTES_SQL),
 ]
 
 

@@ -89,3 +89,26 @@ def test_match_dim_one_row_per_valid_document(odd):
     assert set(got) <= {d["id"] for d in odd["docs"]}
     for row in got.values():
         assert all(v is not None for v in row.values())
+
+
+def test_reports_round_trip_through_one_csv(spark, odd_dir):
+    import glob
+    import os
+
+    from touchline.plans import jobs
+    from touchline.session import checkpoint_root
+
+    got = jobs.intensity_report(spark, odd_dir).collect()
+    direct = intensity.intensity_report(intensity.intensity_by_match(jobs.Inputs(spark, odd_dir).spatial)).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in direct]
+    assert [r["actions"] for r in got] == sorted((r["actions"] for r in got), reverse=True)
+    folders = sorted(glob.glob(f"{checkpoint_root(spark).replace('file:', '')}/reports-*/actions"))
+    newest = max(folders, key=os.path.getmtime)
+    files = glob.glob(f"{newest}/part-*.csv")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as handle:
+        assert handle.readline().strip() == "intense_class,actions"
+    spread_rows = jobs.spread_report(spark, odd_dir).collect()
+    values = [r["spread"] for r in spread_rows if r["spread"] is not None]
+    assert values == sorted(values, reverse=True)
+    assert all(r["spread"] is not None for r in spread_rows[: len(values)])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.text import calendar_date, full_name, kickoff_local
+from touchline.functions.text import DATE_PATTERN, KICKOFF_PATTERN, calendar_date, full_name, kickoff_local
 from touchline.operators.constraints import Rules
 from touchline.schemas import STORED
 from touchline.sources.documents import FIRST_MATCH_DOCUMENTS_SQL, roster_entries
@@ -51,6 +51,53 @@ WHERE id NOT IN (SELECT id FROM warehouse_teams)
 """
 
 
+# The match dimension in SQL, over ``match_documents``.
+MATCH_DIM_SQL = f"""
+WITH {FIRST_MATCH_DOCUMENTS_SQL},
+kickoffs AS (
+    SELECT *, regexp_extract(date_time, '{KICKOFF_PATTERN}', 1) || ' ' || regexp_extract(date_time, '{KICKOFF_PATTERN}', 2) AS kickoff_text
+    FROM first_match_documents
+),
+candidates AS (
+    SELECT id, stadium.name AS stadium, competition_edition.name AS competition, competition_round.name AS round,
+           CASE WHEN regexp_matches(date_time, '{KICKOFF_PATTERN}') THEN TRY_CAST(kickoff_text AS TIMESTAMP) END AS date_played,
+           home_team.name AS home_team, away_team.name AS away_team,
+           concat_ws(' ', home_team_coach.first_name, home_team_coach.last_name) AS home_team_coach,
+           concat_ws(' ', away_team_coach.first_name, away_team_coach.last_name) AS away_team_coach,
+           home_team_score, away_team_score
+    FROM kickoffs
+)
+SELECT * FROM candidates
+WHERE id IS NOT NULL AND stadium IS NOT NULL AND competition IS NOT NULL AND round IS NOT NULL
+  AND date_played IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
+  AND home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+  AND length(stadium) <= 255 AND length(competition) <= 255 AND length(round) <= 255
+  AND length(home_team) <= 255 AND length(away_team) <= 255
+  AND length(home_team_coach) <= 255 AND length(away_team_coach) <= 255
+"""
+
+# The player dimension in SQL, over ``match_documents``.
+PLAYER_DIM_SQL = f"""
+WITH {FIRST_MATCH_DOCUMENTS_SQL},
+candidates AS (
+    SELECT match_id, p.id AS id, p.first_name AS first_name, p.last_name AS last_name, p.short_name AS short_name,
+           p.birthday AS birthday, p.gender AS gender, p.trackable_object AS trackable_object
+    FROM (SELECT id AS match_id, UNNEST(players) AS p FROM first_match_documents)
+),
+valid AS (
+    SELECT * FROM candidates
+    WHERE id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL AND gender IS NOT NULL
+      AND trackable_object IS NOT NULL
+      AND length(first_name) <= 255 AND length(last_name) <= 255 AND length(gender) <= 255
+      AND (short_name IS NULL OR length(short_name) <= 255)
+      AND (birthday IS NULL OR (regexp_matches(birthday, '{DATE_PATTERN}') AND TRY_CAST(birthday AS DATE) IS NOT NULL))
+)
+SELECT id, first_name, last_name, short_name, CAST(birthday AS DATE) AS birthday, gender, trackable_object FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY match_id) AS pick FROM valid
+) WHERE pick = 1
+"""
+
+
 def team_candidates(first_documents: DataFrame) -> DataFrame:
     """The home and away team of every document, tagged with the match id."""
     return first_documents.select(

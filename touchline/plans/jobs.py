@@ -212,10 +212,11 @@ def intensity_by_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def intensity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The intensity report, also written as one CSV file under the work folder."""
+    """The intensity report, written as one CSV file under the work folder and read back from it."""
     report = intensity.intensity_report(intensity.intensity_by_match(Inputs(spark, folder).spatial))
-    reports.write_report_csv(report, f"{new_work_dir(spark, 'reports')}/actions")
-    return report
+    path = f"{new_work_dir(spark, 'reports')}/actions"
+    reports.write_report_csv(report, path)
+    return reports.read_report_csv(spark, path, "intense_class string, actions bigint")
 
 
 def object_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,10 +241,11 @@ def spread_by_team(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The spread report, also written as one CSV file under the work folder."""
+    """The spread report, written as one CSV file under the work folder and read back from it."""
     report = spread.spread_report(spread.spread_by_match(Inputs(spark, folder).spatial))
-    reports.write_report_csv(report, f"{new_work_dir(spark, 'reports')}/spread")
-    return report
+    path = f"{new_work_dir(spark, 'reports')}/spread"
+    reports.write_report_csv(report, path)
+    return reports.read_report_csv(spark, path, "spread_class string, spread float")
 
 
 # Possession -------------------------------------------------------------

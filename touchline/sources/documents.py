@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.clock import clock_to_minutes, clock_to_seconds
+from touchline.functions.clock import CLOCK_PATTERN, clock_to_minutes, clock_to_seconds
 from touchline.schemas import DOCUMENT_CONTENT_COLUMNS, MATCH_DOCUMENT
 
 DOCUMENT_COLUMNS = ["source_file", "received_at", *DOCUMENT_CONTENT_COLUMNS]
@@ -149,3 +149,20 @@ def roster_objects(first_documents: DataFrame) -> DataFrame:
         .select("match_id", "trackable_object", F.col("id").alias("player_id"), "team_id")
         .distinct()
     )
+
+
+# ``clock_minutes`` in SQL, over ``match_documents``.
+CLOCK_MINUTES_SQL = f"""
+WITH {FIRST_MATCH_DOCUMENTS_SQL},
+entries AS (SELECT DISTINCT id AS match_id, UNNEST(players) AS p FROM first_match_documents)
+SELECT match_id, p.id AS player_id,
+       CASE WHEN regexp_matches(p.start_time, '{CLOCK_PATTERN}') THEN CAST(round_even(
+           CAST(regexp_extract(p.start_time, '{CLOCK_PATTERN}', 1) AS DOUBLE) * 60
+           + CAST(regexp_extract(p.start_time, '{CLOCK_PATTERN}', 2) AS DOUBLE)
+           + CAST(regexp_extract(p.start_time, '{CLOCK_PATTERN}', 3) AS DOUBLE) / 60, 0) AS BIGINT) END AS start_minute,
+       CASE WHEN regexp_matches(p.end_time, '{CLOCK_PATTERN}') THEN CAST(round_even(
+           CAST(regexp_extract(p.end_time, '{CLOCK_PATTERN}', 1) AS DOUBLE) * 60
+           + CAST(regexp_extract(p.end_time, '{CLOCK_PATTERN}', 2) AS DOUBLE)
+           + CAST(regexp_extract(p.end_time, '{CLOCK_PATTERN}', 3) AS DOUBLE) / 60, 0) AS BIGINT) END AS end_minute
+FROM entries
+"""

@@ -7,7 +7,7 @@ import pytest
 
 from tests import model
 from tests.conftest import as_dicts, parquet_rows
-from touchline.operators import facts, movement, possession, quality
+from touchline.operators import facts, movement, possession, quality, spread
 from touchline.sources import documents, feed
 
 
@@ -97,6 +97,77 @@ def test_distance_covered(odd):
         assert got[k][1] == n and got[k][0] == pytest.approx(d, rel=1e-9, abs=1e-9)
 
 
+def test_ball_speed(odd):
+    points = defaultdict(lambda: defaultdict(list))
+    for r in odd["spatial"]:
+        if r["trackable_object"] == 55 and r["x"] is not None and r["y"] is not None:
+            points[(r["match_id"], r["period"])][r["timestamp"]].append((r["x"], r["y"]))
+    want = {}
+    for key, by_ts in points.items():
+        path = [(t, sum(p[0] for p in v) / len(v), sum(p[1] for p in v) / len(v)) for t, v in sorted(by_ts.items())]
+        steps = [(math.dist(a[1:], b[1:]), b[0] - a[0]) for a, b in zip(path, path[1:])]
+        speeds = [d / dt for d, dt in steps]
+        dist, secs = sum(d for d, _ in steps), sum(dt for _, dt in steps)
+        want[key] = dict(
+            steps=len(steps),
+            distance=dist,
+            seconds=secs,
+            mean_speed=dist / secs if secs > 0 else None,
+            max_speed=max(speeds) if speeds else None,
+            fast_share=sum(v > 10.0 for v in speeds) / len(speeds) if speeds else None,
+        )
+    assert want
+    spatial = facts.spatial_fact(odd["df_frames"])
+    got = {(r.pop("match_id"), r.pop("period")): r for r in as_dicts(movement.ball_speed(spatial))}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        for col, v in w.items():
+            assert got[k][col] == (None if v is None else pytest.approx(v, rel=1e-9, abs=1e-9)), (k, col)
+
+
+def test_team_compactness_on_made_up_positions(spark):
+    spatial = spark.createDataFrame(
+        [
+            # two home players in bucket 0, one seen at two clocks
+            (1, 10.0, 1, 0.0, 0.0, 1),
+            (1, 20.0, 1, 2.0, 0.0, 1),
+            (1, 30.0, 2, 4.0, 3.0, 1),
+            # an unlocated sample and a sample located on x only are left out
+            (1, 30.0, 3, None, None, 1),
+            (1, 40.0, 3, 9.0, None, 1),
+            # object 4 is on both rosters; object 7 on neither; the ball never counts
+            (1, 50.0, 4, -1.0, -1.0, 1),
+            (1, 50.0, 7, 50.0, 50.0, 1),
+            (1, 50.0, 55, 30.0, 30.0, 1),
+            # pre-match clock and a later bucket with one away player
+            (1, -5.0, 5, 100.0, 100.0, 1),
+            (1, 130.0, 5, 1.0, 1.0, 2),
+        ],
+        "match_id long, timestamp double, trackable_object long, x double, y double, period int",
+    )
+    roster = spark.createDataFrame(
+        [(1, 1, "home"), (1, 2, "home"), (1, 3, "home"), (1, 4, "home"), (1, 4, "away"), (1, 5, "away"), (1, 5, "away")],
+        "match_id long, trackable_object long, team_id string",
+    )
+    got = {(r["match_id"], r["bucket"], r["team_id"]): r for r in as_dicts(spread.team_compactness(spatial, roster))}
+
+    def mean_distance(points):
+        cx = sum(p[0] for p in points) / len(points)
+        cy = sum(p[1] for p in points) / len(points)
+        return sum(math.dist(p, (cx, cy)) for p in points) / len(points)
+
+    want = {
+        (1, 0, "home"): ([(1.0, 0.0), (4.0, 3.0), (-1.0, -1.0)], "0-2"),
+        (1, 0, "away"): ([(-1.0, -1.0)], "0-2"),
+        (1, 1, "away"): ([(1.0, 1.0)], "2-4"),
+    }
+    assert got.keys() == want.keys()
+    for k, (points, label) in want.items():
+        assert got[k]["players"] == len(points)
+        assert got[k]["compactness"] == pytest.approx(mean_distance(points), rel=1e-12, abs=1e-12)
+        assert got[k]["spread_class"] == label
+
+
 def test_approximate_aggregates_within_bounds(odd):
     spatial = facts.spatial_fact(odd["df_frames"])
     exact = defaultdict(set)

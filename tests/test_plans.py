@@ -15,6 +15,8 @@ JOBS = [
     "late_feed_lines",
     "distance_covered",
     "average_positions",
+    "ball_speed",
+    "team_compactness",
 ]
 
 

@@ -15,25 +15,78 @@ def _located(spatial: DataFrame) -> DataFrame:
     return spatial.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def distance_covered(spatial: DataFrame, block_seconds: int = DISTANCE_BLOCK_SECONDS) -> DataFrame:
-    """Path length per match, object and period through its successive located positions.
+def _path_steps(located: DataFrame, keys: list[str], block_seconds: int) -> DataFrame:
+    """Steps between successive clocks of each path in ``keys``, with ``step`` metres and ``dt`` seconds.
 
     Rows sharing a clock are first replaced by their mean position; the path
-    then joins the points in clock order with straight lines.
+    then joins the points in clock order with straight lines. The first point
+    of a path has ``has_prev`` false and null ``step`` and ``dt``.
     """
     points = (
-        _located(spatial)
-        .groupBy("match_id", "trackable_object", "period", "timestamp")
+        located.groupBy(*keys, "timestamp")
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
         .withColumn("_block", F.floor(F.col("timestamp") / block_seconds).cast("long"))
     )
-    keys = ["match_id", "trackable_object", "period"]
-    with_prev = lag_across_blocks(points, keys, ["timestamp"], "_block", ["x", "y"])
+    with_prev = lag_across_blocks(points, keys, ["timestamp"], "_block", ["x", "y", "timestamp"])
     dx = F.col("x") - F.col("prev_x")
     dy = F.col("y") - F.col("prev_y")
-    step = F.when(F.col("has_prev"), F.sqrt(dx * dx + dy * dy))
-    return with_prev.groupBy(*keys).agg(
-        F.coalesce(F.sum(step), F.lit(0.0)).alias("distance"), F.count(F.lit(1)).alias("samples")
+    return with_prev.select(
+        *keys,
+        "has_prev",
+        F.when(F.col("has_prev"), F.sqrt(dx * dx + dy * dy)).alias("step"),
+        F.when(F.col("has_prev"), F.col("timestamp") - F.col("prev_timestamp")).alias("dt"),
+    )
+
+
+def distance_covered(spatial: DataFrame, block_seconds: int = DISTANCE_BLOCK_SECONDS) -> DataFrame:
+    """Path length per match, object and period through its successive located positions.
+
+    Rows sharing a clock are first replaced by their mean position; the path
+    then joins the points in clock order with straight lines.
+    """
+    keys = ["match_id", "trackable_object", "period"]
+    return (
+        _path_steps(_located(spatial), keys, block_seconds)
+        .groupBy(*keys)
+        .agg(F.coalesce(F.sum("step"), F.lit(0.0)).alias("distance"), F.count(F.lit(1)).alias("samples"))
+    )
+
+
+def ball_speed(
+    spatial: DataFrame, ball: int = 55, fast_speed: float = 10.0, block_seconds: int = DISTANCE_BLOCK_SECONDS
+) -> DataFrame:
+    """Ball speed per match and period between successive located ball positions.
+
+    Positions sharing a clock are averaged first, as for ``distance_covered``.
+    A step's speed is its length over its clock gap. ``mean_speed`` is the
+    path length over the clock time it spans, ``max_speed`` the fastest step
+    and ``fast_share`` the share of steps faster than ``fast_speed`` metres per
+    second (a struck rather than a carried ball). Speeds are null for a
+    period with a single located position.
+    """
+    keys = ["match_id", "trackable_object", "period"]
+    steps = _path_steps(_located(spatial).where(F.col("trackable_object") == ball), keys, block_seconds)
+    speed = F.col("step") / F.col("dt")
+    n = F.count_if(F.col("has_prev"))
+    return (
+        steps.groupBy("match_id", "period")
+        .agg(
+            n.alias("steps"),
+            F.coalesce(F.sum("step"), F.lit(0.0)).alias("distance"),
+            F.coalesce(F.sum("dt"), F.lit(0.0)).alias("seconds"),
+            F.max(speed).alias("max_speed"),
+            F.count_if(speed > fast_speed).alias("_fast"),
+        )
+        .select(
+            "match_id",
+            "period",
+            "steps",
+            "distance",
+            "seconds",
+            F.when(F.col("seconds") > 0, F.col("distance") / F.col("seconds")).alias("mean_speed"),
+            "max_speed",
+            F.when(F.col("steps") > 0, F.col("_fast") / F.col("steps")).alias("fast_share"),
+        )
     )
 
 

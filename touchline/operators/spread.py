@@ -15,7 +15,7 @@ the pair sum runs over that list inside the JVM; no pairs are emitted as rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.buckets import SPREAD_WIDTH, bucket_label, time_bucket
@@ -108,6 +108,36 @@ def spread_by_team(spatial: DataFrame, roster: DataFrame, width: int = SPREAD_WI
     )
 
 
+def team_compactness(spatial: DataFrame, roster: DataFrame, width: int = SPREAD_WIDTH) -> DataFrame:
+    """Mean distance of a team's players to the team's centroid per match, bucket and team.
+
+    Each rostered object with a located centroid in the bucket counts once,
+    at its centroid; the team centroid is the mean of those points. Unlike
+    the pair-sum spread, the figure does not grow with the number of players
+    tracked. ``roster`` holds (match_id, trackable_object, team_id); an
+    object on two teams counts in both.
+
+    The team centroid is a window over (match, bucket, team), the keys the
+    final aggregation groups by, so both share one shuffle.
+    """
+    keys = ["match_id", "bucket", "team_id"]
+    teams = roster.select("match_id", "trackable_object", "team_id").distinct()
+    points = (
+        object_centroids(spatial, width)
+        .where(F.col("avg_x").isNotNull() & F.col("avg_y").isNotNull())
+        .join(teams, ["match_id", "trackable_object"], "inner")
+    )
+    team = Window.partitionBy(*keys)
+    dx = F.col("avg_x") - F.avg("avg_x").over(team)
+    dy = F.col("avg_y") - F.avg("avg_y").over(team)
+    return (
+        points.withColumn("_d", F.sqrt(dx * dx + dy * dy))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("players"), F.avg("_d").alias("compactness"))
+        .select(*keys, bucket_label(F.col("bucket"), width).alias("spread_class"), "players", "compactness")
+    )
+
+
 def spread_report(by_match: DataFrame) -> DataFrame:
     """Distinct (label, spread as float) pairs over all matches, widest first, ties by bucket."""
     as_float = by_match.select("spread_class", "bucket", F.col("spread").cast("float").alias("spread"))

@@ -240,6 +240,11 @@ def spread_by_team(spark: SparkSession, folder: str) -> DataFrame:
     return spread.spread_by_team(inputs.spatial, inputs.player_info.where(F.col("trackable_object").isNotNull()))
 
 
+def team_compactness(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return spread.team_compactness(inputs.spatial, inputs.player_info.where(F.col("trackable_object").isNotNull()))
+
+
 def spread_report(spark: SparkSession, folder: str) -> DataFrame:
     """The spread report, written as one CSV file under the work folder and read back from it."""
     report = spread.spread_report(spread.spread_by_match(Inputs(spark, folder).spatial))
@@ -281,6 +286,10 @@ def distance_covered(spark: SparkSession, folder: str) -> DataFrame:
     return movement.distance_covered(Inputs(spark, folder).spatial)
 
 
+def ball_speed(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.ball_speed(Inputs(spark, folder).spatial)
+
+
 def position_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return movement.position_heatmap(Inputs(spark, folder).spatial)
 

@@ -168,6 +168,63 @@ def test_team_compactness_on_made_up_positions(spark):
         assert got[k]["spread_class"] == label
 
 
+def test_pitch_control_share_on_made_up_positions(spark):
+    rows = [
+        # home defends x < 0 in period 1 and x > 0 in period 2; away the other way round
+        (1, 10.0, 1, -20.0, 0.0, 1),
+        (1, 20.0, 1, 5.0, 0.0, 1),
+        (1, 20.0, 2, -30.0, 1.0, 1),
+        (1, 310.0, 2, 0.0, 1.0, 1),
+        (1, 15.0, 3, 25.0, 0.0, 1),
+        (1, 320.0, 3, -2.0, 0.0, 1),
+        (1, 2800.0, 1, 30.0, 0.0, 2),
+        (1, 2810.0, 1, -4.0, 0.0, 2),
+        (1, 2800.0, 3, -30.0, 0.0, 2),
+        # unlocated, pre-match, unrostered and ball samples are left out
+        (1, 30.0, 2, None, 3.0, 1),
+        (1, -5.0, 2, 40.0, 0.0, 1),
+        (1, 30.0, 7, 40.0, 0.0, 1),
+        (1, 30.0, 55, 40.0, 0.0, 1),
+        # a team whose mean x sits on the centre line has no side
+        (2, 10.0, 4, -10.0, 0.0, 1),
+        (2, 20.0, 4, 10.0, 0.0, 1),
+    ]
+    spatial = spark.createDataFrame(
+        rows, "match_id long, timestamp double, trackable_object long, x double, y double, period int"
+    )
+    roster = [(1, 1, "home"), (1, 2, "home"), (1, 3, "away"), (2, 4, "home")]
+    got = {
+        (r["match_id"], r["bucket"], r["team_id"]): r
+        for r in as_dicts(
+            movement.pitch_control_share(
+                spatial, spark.createDataFrame(roster, "match_id long, trackable_object long, team_id string")
+            )
+        )
+    }
+
+    team_of = {(m, o): t for m, o, t in roster}
+    kept = [r for r in rows if r[3] is not None and r[4] is not None and r[1] >= 0 and (r[0], r[2]) in team_of]
+    mean_x = defaultdict(list)
+    for m, ts, o, x, y, p in kept:
+        mean_x[(m, team_of[(m, o)], p)].append(x)
+    want = defaultdict(lambda: [0, 0, 0])
+    for m, ts, o, x, y, p in kept:
+        team = team_of[(m, o)]
+        side = sum(mean_x[(m, team, p)])
+        cell = want[(m, int(ts // 300), team)]
+        cell[0] += 1
+        if side != 0:
+            cell[2] += 1
+            cell[1] += (x > 0) if side < 0 else (x < 0)
+    assert got.keys() == want.keys()
+    for k, (n, opp, sided) in want.items():
+        assert got[k]["samples"] == n
+        assert got[k]["share"] == (opp / sided if sided else None)
+    assert got[(1, 0, "home")]["share"] == pytest.approx(1 / 3)
+    assert got[(1, 9, "home")]["share"] == 0.5
+    assert got[(2, 0, "home")]["share"] is None
+
+
 def test_approximate_aggregates_within_bounds(odd):
     spatial = facts.spatial_fact(odd["df_frames"])
     exact = defaultdict(set)

@@ -17,6 +17,7 @@ JOBS = [
     "average_positions",
     "ball_speed",
     "team_compactness",
+    "pitch_control_share",
 ]
 
 

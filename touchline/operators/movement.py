@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.buckets import INTENSITY_WIDTH, bucket_label, time_bucket
 from touchline.operators.ordered import lag_across_blocks
 
 # Distance scans run in blocks of this many clock seconds per object and period.
@@ -181,3 +182,54 @@ def unrostered_objects(spatial: DataFrame, roster: DataFrame, ball: int = 55) ->
     )
     rostered = roster.where(F.col("trackable_object").isNotNull()).select("match_id", "trackable_object").distinct()
     return per_object.join(rostered, ["match_id", "trackable_object"], "left_anti")
+
+
+def pitch_control_share(spatial: DataFrame, roster: DataFrame, width: int = INTENSITY_WIDTH, ball: int = 55) -> DataFrame:
+    """Share of a team's located samples in the opponent's half per match, clock bucket and team.
+
+    The documents do not say which end a team defends, so it is read from the
+    tracking itself: in each period a team defends the half (x < 0 or x > 0)
+    that holds the mean x of all its players' located samples; teams change
+    ends between periods. A sample counts in the opponent's half when its x
+    lies strictly on the other side of the centre line. ``share`` is null when
+    the team's mean x in a period is exactly on the centre line.
+
+    Samples are counted per object, period and bucket before the roster join,
+    so the join and the windows see a few rows per player, not per frame.
+    ``roster`` holds (match_id, trackable_object, team_id); an object on two
+    teams counts for both.
+    """
+    per_object = (
+        _located(spatial)
+        .where((F.col("trackable_object") != ball) & (F.col("timestamp") >= 0))
+        .groupBy("match_id", "trackable_object", "period", time_bucket(F.col("timestamp"), width).alias("bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("x").alias("sx"),
+            F.count_if(F.col("x") > 0).alias("n_right"),
+            F.count_if(F.col("x") < 0).alias("n_left"),
+        )
+    )
+    teams = roster.select("match_id", "trackable_object", "team_id").distinct()
+    period = Window.partitionBy("match_id", "team_id", "period")
+    defends = F.signum(F.sum("sx").over(period))
+    opponent = F.when(defends < 0, F.col("n_right")).when(defends > 0, F.col("n_left"))
+    keys = ["match_id", "bucket", "team_id"]
+    return (
+        per_object.join(teams, ["match_id", "trackable_object"], "inner")
+        .withColumn("_opponent", opponent)
+        .withColumn("_sided", F.when(defends != 0, F.col("n")))
+        .groupBy(*keys)
+        .agg(
+            F.sum("n").alias("samples"),
+            F.sum("_opponent").alias("opponent_half"),
+            F.sum("_sided").alias("_sided"),
+        )
+        .select(
+            *keys,
+            bucket_label(F.col("bucket"), width).alias("time_class"),
+            "samples",
+            "opponent_half",
+            (F.col("opponent_half") / F.col("_sided")).alias("share"),
+        )
+    )

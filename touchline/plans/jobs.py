@@ -290,6 +290,11 @@ def ball_speed(spark: SparkSession, folder: str) -> DataFrame:
     return movement.ball_speed(Inputs(spark, folder).spatial)
 
 
+def pitch_control_share(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return movement.pitch_control_share(inputs.spatial, inputs.player_info.where(F.col("trackable_object").isNotNull()))
+
+
 def position_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return movement.position_heatmap(Inputs(spark, folder).spatial)
 

@@ -125,6 +125,31 @@ def test_ball_speed(odd):
             assert got[k][col] == (None if v is None else pytest.approx(v, rel=1e-9, abs=1e-9)), (k, col)
 
 
+def test_ball_speed_threshold_on_made_up_path(spark):
+    spatial = spark.createDataFrame(
+        [
+            # two samples at one clock are averaged to (0, 0)
+            (1, 0.0, 55, -1.0, 0.0, 1),
+            (1, 0.0, 55, 1.0, 0.0, 1),
+            (1, 1.0, 55, 3.0, 4.0, 1),
+            (1, 1.5, 55, 3.0, 14.0, 1),
+            (1, 401.5, 55, 3.0, 14.0, 1),
+            # unlocated ball and a player are left out
+            (1, 2.0, 55, None, 1.0, 1),
+            (1, 1.2, 9, 80.0, 0.0, 1),
+            # a period with one located position has no speed
+            (1, 2700.0, 55, 0.0, 0.0, 2),
+        ],
+        "match_id long, timestamp double, trackable_object long, x double, y double, period int",
+    )
+    got = {r["period"]: r for r in as_dicts(movement.ball_speed(spatial, block_seconds=60))}
+    assert got[1]["steps"] == 3 and got[1]["distance"] == 15.0 and got[1]["seconds"] == 401.5
+    assert got[1]["max_speed"] == 20.0 and got[1]["fast_share"] == pytest.approx(1 / 3)
+    assert got[1]["mean_speed"] == pytest.approx(15.0 / 401.5)
+    assert got[2]["steps"] == 0 and got[2]["max_speed"] is None and got[2]["fast_share"] is None
+    assert got[2]["mean_speed"] is None
+
+
 def test_team_compactness_on_made_up_positions(spark):
     spatial = spark.createDataFrame(
         [

@@ -22,11 +22,16 @@ def _path_steps(located: DataFrame, keys: list[str], block_seconds: int) -> Data
     Rows sharing a clock are first replaced by their mean position; the path
     then joins the points in clock order with straight lines. The first point
     of a path has ``has_prev`` false and null ``step`` and ``dt``.
+
+    One shuffle on (keys, block) serves the clock averaging, the window within
+    each block and the per-block summary; a block is one path's
+    ``block_seconds`` of clock, so no task holds more than that of one object.
     """
     points = (
-        located.groupBy(*keys, "timestamp")
+        located.withColumn("_block", F.floor(F.col("timestamp") / block_seconds).cast("long"))
+        .repartition(*keys, "_block")
+        .groupBy(*keys, "_block", "timestamp")
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
-        .withColumn("_block", F.floor(F.col("timestamp") / block_seconds).cast("long"))
     )
     with_prev = lag_across_blocks(points, keys, ["timestamp"], "_block", ["x", "y", "timestamp"])
     dx = F.col("x") - F.col("prev_x")

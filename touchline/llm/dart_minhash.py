@@ -184,4 +184,5 @@ def keep_first_of_class(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     path = new_work_dir(spark, "near-duplicates") + "/dropped"
     near_duplicate_classes(documents).where("doc_id != class_id").select(F.col("doc_id").alias("dropped")).write.parquet(path)
-    return documents.join(spark.read.parquet(path), F.col("doc_id") == F.col("dropped"), "left_anti")
+    dropped = spark.read.parquet(path)
+    return documents.join(dropped, documents["doc_id"] == dropped["dropped"], "left_anti")

@@ -119,7 +119,7 @@ def resample(documents: DataFrame, labels: DataFrame, most: int = TARGET_DOCUMEN
     labelled = labels.select(F.col("doc_id").alias("id"), good.alias("good"))
     share = labelled.agg(F.avg(F.col("good").cast("int"))).first()[0]
     sample = labelled.where("good").orderBy(F.xxhash64("id"), "id").limit(most).select("id").distinct()
-    texts = documents.join(F.broadcast(sample), F.col("doc_id") == F.col("id"), "left")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("id"), "left")
     every, target = count_ngrams(texts.select("text", F.col("id").isNotNull().alias("target")))
     ratios = log_ratios(every, target) if target.any() else np.zeros(BUCKETS)
     chance = (F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(2**52)) + 0.5) / 2**52

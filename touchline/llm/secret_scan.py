@@ -100,7 +100,9 @@ def link_parts(found: DataFrame, scope: int = SCOPE) -> DataFrame:
 def report_secrets(documents: DataFrame) -> DataFrame:
     """Per document: the number of sure secrets of each kind, a digest of their places, and all places found."""
     found = find_secrets(documents)
-    counts = [F.size(F.filter("base", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}") for kind in range(3)]
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in range(len(PATTERNS))]
+    counts = [(F.size("base") - others).cast("long").alias(f"n_{name}") for name, others in zip(KINDS, counts)]
     return found.select("doc_id", *counts, F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans"))
 
 

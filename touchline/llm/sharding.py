@@ -1,7 +1,7 @@
 """Sharding by balanced label propagation: equal texts move together while all shards keep the same number of rows.
 
 Documents are linked if their texts are equal. Linked documents start in hashed shards. In each round a document
-moves to the shard where most of its copies are, if its own has fewer. Moves are granted in waves, up to a quota for
+moves to the shard with room where most of its copies are, if its own has fewer. Moves are granted in waves, up to a quota for
 each pair of shards: as many as come back the other way, and the room that is left. Documents without a copy then
 fill the shards, so that their sizes differ by one row at most.
 """
@@ -57,8 +57,11 @@ def propagate(linked: DataFrame, shards: int, most_rows: int) -> DataFrame:
     for _ in range(MOST_ROUNDS):
         tally = linked.groupBy("key", "shard").agg(F.count("*").alias("copies"))
         filled = {row["shard"]: row["rows"] for row in tally.groupBy("shard").agg(F.sum("copies").alias("rows")).collect()}
-        best = tally.groupBy("key").agg(F.max(F.struct("copies", "shard")).alias("best"), F.sum("copies").alias("all"))
-        here = tally.withColumnRenamed("copies", "here").join(best, "key").where("best.shard != shard")
+        room = {shard: most_rows - filled.get(shard, 0) for shard in range(shards)}
+        roomy = [shard for shard in room if room[shard] > 0] or [*room]
+        place = F.struct("copies", "shard")
+        best = F.max(F.when(F.col("shard").isin(roomy), place)).alias("best")
+        here = tally.join(tally.groupBy("key").agg(best, F.sum("copies").alias("all")), "key").where(place < F.col("best"))
         # A text with many copies moves in parts, others as a whole.
         parts = F.when(F.col("all") * 64 > most_rows, F.col("doc_id")).otherwise(F.lit(None))
         moves = linked.join(here.select("key", "shard", F.col("best.shard").alias("target"), "all"), ["key", "shard"], "left")
@@ -66,7 +69,7 @@ def propagate(linked: DataFrame, shards: int, most_rows: int) -> DataFrame:
         wanted: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
         for row in moves.where("target IS NOT NULL").groupBy("shard", "target", "wave").count().collect():
             wanted[row["shard"], row["target"]][row["wave"]] = row["count"]
-        limits = granted_waves(wanted, {shard: most_rows - filled.get(shard, 0) for shard in range(shards)})
+        limits = granted_waves(wanted, room)
         if not any(limits[pair] for pair in wanted):
             return linked
         table = F.create_map(*(F.lit(each) for (a, b), limit in limits.items() for each in (a * shards + b, limit)))

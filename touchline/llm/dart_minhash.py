@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from touchline.llm.storage import stored
 from touchline.llm.text_arrays import ASCII_SPACE, WordHasher, join_ranges, scramble, text_bytes, text_ranges
-from touchline.session import checkpoint_root, new_work_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -127,6 +127,7 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     """Pairs (id, pivot) of documents with a band in common; pivots are the first and last document of each band."""
     keys = bands.select("id", F.explode("bands").alias("band"))
     ends = keys.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    ends = stored(ends, "near-duplicates")
     pivots = keys.join(ends, "band").select("id", F.explode(F.array("first", "last")).alias("pivot"))
     pairs = pivots.where("id != pivot").select(F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("pivot"))
     return pairs.distinct()
@@ -136,9 +137,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, least: float = SIMILAR
     """Those pairs whose sets of word runs have a Jaccard similarity of at least `least`, computed exactly."""
     wanted = pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
-    path = new_work_dir(documents.sparkSession, "near-duplicates") + "/sets"
-    texts.select("id", shingle_set("text").alias("runs")).write.parquet(path)
-    sets = documents.sparkSession.read.parquet(path)
+    sets = stored(texts.select("id", shingle_set("text").alias("runs")), "near-duplicates")
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("runs").alias("others")), "pivot")
     common = F.size(F.array_intersect("runs", "others"))
     return both.where(common >= least * (F.size("runs") + F.size("others") - common)).select("id", "pivot")
@@ -146,13 +145,15 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, least: float = SIMILAR
 
 def group_linked(links: DataFrame) -> DataFrame:
     """Connected documents: id and the lowest id that can be reached over links, for every id with a link."""
-    both = links.union(links.select("pivot", "id")).toDF("id", "other").checkpoint()
-    groups = both.groupBy("id").agg(F.min("other").alias("root")).select("id", F.least("id", "root").alias("root")).checkpoint()
+    links = stored(links, "near-duplicates")
+    both = links.union(links.select("pivot", "id")).toDF("id", "other")
+    groups = both.groupBy("id").agg(F.min("other").alias("root")).select("id", F.least("id", "root").alias("root"))
+    groups = stored(groups, "near-duplicates")
     while True:
         near = both.join(groups.select(F.col("id").alias("other"), "root"), "other").groupBy("id").agg(F.min("root").alias("near"))
         above = groups.select(F.col("id").alias("root"), F.col("root").alias("above"))
         better = groups.join(above, "root").join(near, "id")
-        better = better.select("id", F.least("root", "above", "near").alias("next"), "root").checkpoint()
+        better = stored(better.select("id", F.least("root", "above", "near").alias("next"), "root"), "near-duplicates")
         groups = better.select("id", F.col("next").alias("root"))
         if better.where("next < root").isEmpty():
             return groups
@@ -163,26 +164,21 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     Texts without words, null included, are in a group of their own each.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
     text = F.coalesce("text", F.lit(""))
     key = F.struct(F.xxhash64("text"), F.hash("text"), F.length("text"), F.when(text.rlike(r"[^ \t-\r]"), -1).otherwise(F.col("doc_id")))
-    path = new_work_dir(spark, "near-duplicates") + "/bands"
-    documents.select("doc_id", key.alias("key"), band_keys("text").alias("bands")).write.parquet(path)
-    sketched = spark.read.parquet(path)
-    texts = sketched.groupBy("key").agg(F.min("doc_id").alias("id"))
-    members = sketched.select("doc_id", "key").join(texts, "key").select("doc_id", "id").checkpoint()
+    sketched = documents.select("doc_id", key.alias("key"), band_keys("text").alias("bands"))
+    sketched = stored(sketched, "near-duplicates")
+    texts = stored(sketched.groupBy("key").agg(F.min("doc_id").alias("id")), "near-duplicates")
+    members = stored(sketched.select("doc_id", "key").join(texts, "key").select("doc_id", "id"), "near-duplicates")
     bands = sketched.join(members.where("doc_id = id").select("doc_id").distinct(), "doc_id", "left_semi")
-    pairs = candidate_pairs(bands.select(F.col("doc_id").alias("id"), "bands")).checkpoint()
-    groups = group_linked(similar_pairs(pairs, documents))
+    pairs = candidate_pairs(bands.select(F.col("doc_id").alias("id"), "bands"))
+    groups = group_linked(similar_pairs(stored(pairs, "near-duplicates"), documents))
     classes = members.join(groups, "id", "left")
     return classes.select("doc_id", F.coalesce("root", "id").alias("class_id"), F.col("id").alias("text_id"))
 
 
 def keep_first_of_class(documents: DataFrame) -> DataFrame:
     """Keep the document with the lowest id of each group of near duplicates."""
-    spark = documents.sparkSession
-    path = new_work_dir(spark, "near-duplicates") + "/dropped"
-    near_duplicate_classes(documents).where("doc_id != class_id").select(F.col("doc_id").alias("dropped")).write.parquet(path)
-    dropped = spark.read.parquet(path)
+    classes = near_duplicate_classes(documents).where("doc_id != class_id")
+    dropped = stored(classes.select(F.col("doc_id").alias("dropped")), "near-duplicates")
     return documents.join(dropped, documents["doc_id"] == dropped["dropped"], "left_anti")

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from touchline.llm.storage import stored
 from touchline.llm.text_arrays import ASCII_SPACE, WordHasher, scramble, text_bytes, text_ranges
-from touchline.session import checkpoint_root
 
 BUCKETS = 1 << 16
 SLICE = 1 << 12
@@ -114,7 +114,6 @@ def resample(documents: DataFrame, labels: DataFrame, most: int = TARGET_DOCUMEN
     their id. As many documents are kept as the share of good ones among the labelled lets expect. Without labels
     all weights are 0 and every document is kept.
     """
-    checkpoint_root(documents.sparkSession)
     good = (F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     labelled = labels.select(F.col("doc_id").alias("id"), good.alias("good"))
     share = labelled.agg(F.avg(F.col("good").cast("int"))).first()[0]
@@ -124,6 +123,7 @@ def resample(documents: DataFrame, labels: DataFrame, most: int = TARGET_DOCUMEN
     ratios = log_ratios(every, target) if target.any() else np.zeros(BUCKETS)
     chance = (F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(2**52)) + 0.5) / 2**52
     weighed = documents.select("doc_id", log_weight(ratios, "text").alias("log_weight"))
-    scored = weighed.withColumn("score", F.col("log_weight") - F.log(-F.log(chance))).checkpoint()
+    scored = weighed.withColumn("score", F.col("log_weight") - F.log(-F.log(chance)))
+    scored = stored(scored, "resampling")
     least = highest(scored, "score", round((1.0 if share is None else share) * scored.count()))
     return scored.withColumn("kept", F.col("score") >= least)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from touchline.session import new_work_dir
+from touchline.llm.storage import stored
 
 SCOPE = 200
 LEAST_ASSIGNED = 6
@@ -72,15 +72,12 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     The scan of the texts is stored once in the shared work folder; only narrow rows are joined.
     """
-    spark = documents.sparkSession
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     base = F.concat(*(pattern_spans("text", each, kind, 0 if kind else LEAST_ASSIGNED) for kind, each in enumerate(PATTERNS)))
     weak = pattern_spans("text", WEAK_SECRET, len(PATTERNS))
     near = F.when(F.size("weak") > 0, pattern_spans("text", COMPLEMENT, 0)).otherwise(F.array().cast(SPANS))
     scanned = texts.select("key", "doc_id", "text", F.sort_array(base).alias("base"), weak.alias("weak"))
-    path = new_work_dir(spark, "secret-scan") + "/parts"
-    scanned.select("key", "doc_id", "base", "weak", near.alias("near")).write.parquet(path)
-    found = spark.read.parquet(path)
+    found = stored(scanned.select("key", "doc_id", "base", "weak", near.alias("near")), "secret-scan")
     linked = link_parts(found).groupBy("key").agg(F.sort_array(F.collect_set("weak")).alias("linked"))
     spans = F.sort_array(F.concat("base", F.coalesce("linked", F.array().cast(SPANS)))).alias("spans")
     return found.join(linked, "key", "left").select("key", "doc_id", "base", spans)
@@ -108,10 +105,8 @@ def report_secrets(documents: DataFrame) -> DataFrame:
 
 def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Replace every secret in the texts by a mark; documents without one stay unchanged, and no row is removed."""
-    spark = documents.sparkSession
     found = find_secrets(documents).where(F.size("spans") > 0).groupBy("key").agg(F.first("spans").alias("spans"))
-    path = new_work_dir(spark, "secret-scan") + "/spans"
-    found.write.parquet(path)  # its size on disk lets Spark choose between a broadcast and a sorted join
+    found = stored(found, "secret-scan")
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("key"))
     text = F.col("row.text")
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
@@ -123,5 +118,5 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     ending = lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text)))
     clean = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", start, step, ending))
-    joined = rows.join(spark.read.parquet(path), "key", "left").select("row", clean.alias("clean"))
+    joined = rows.join(found, "key", "left").select("row", clean.alias("clean"))
     return joined.select(*(F.col("clean").alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns))

@@ -12,7 +12,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from touchline.session import checkpoint_root
+from touchline.llm.storage import stored
 
 WAVES = 256
 MOST_ROUNDS = 8
@@ -64,7 +64,8 @@ def propagate(linked: DataFrame, shards: int, most_rows: int) -> DataFrame:
         here = tally.join(tally.groupBy("key").agg(best, F.sum("copies").alias("all")), "key").where(place < F.col("best"))
         # A text with many copies moves in parts, others as a whole.
         parts = F.when(F.col("all") * 64 > most_rows, F.col("doc_id")).otherwise(F.lit(None))
-        moves = linked.join(here.select("key", "shard", F.col("best.shard").alias("target"), "all"), ["key", "shard"], "left")
+        here = stored(here.select("key", "shard", F.col("best.shard").alias("target"), "all"), "shards")
+        moves = linked.join(here, ["key", "shard"], "left")
         moves = moves.withColumn("wave", F.pmod(F.xxhash64("key", parts), F.lit(WAVES)))
         wanted: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
         for row in moves.where("target IS NOT NULL").groupBy("shard", "target", "wave").count().collect():
@@ -75,7 +76,7 @@ def propagate(linked: DataFrame, shards: int, most_rows: int) -> DataFrame:
         table = F.create_map(*(F.lit(each) for (a, b), limit in limits.items() for each in (a * shards + b, limit)))
         limit = F.coalesce(F.element_at(table, F.col("shard") * shards + F.col("target")), F.lit(0))
         moved = F.when(F.col("wave") < limit, F.col("target")).otherwise(F.col("shard"))
-        linked = moves.select("doc_id", "text_crc32", "size", "key", moved.cast("int").alias("shard")).checkpoint()
+        linked = stored(moves.select("doc_id", "text_crc32", "size", "key", moved.cast("int").alias("shard")), "shards")
     return linked
 
 
@@ -85,18 +86,19 @@ def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
     Null texts count as empty. Equal rows are kept apart by their slots. `grown_shard` is null: adding a shard to a
     layout by rows moves documents between all shards.
     """
-    checkpoint_root(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     size, crc = F.octet_length(text).cast("long") + 1, F.crc32(text.cast("binary"))
-    rows = documents.select("doc_id", size.alias("size"), crc.alias("text_crc32"), F.xxhash64(text).alias("key")).checkpoint()
+    rows = documents.select("doc_id", size.alias("size"), crc.alias("text_crc32"), F.xxhash64(text).alias("key"))
+    rows = stored(rows, "shards")
     total = rows.count()
     blocks = total // BLOCK_ROWS + 1
     copied = rows.groupBy("key").count().where("count > 1").select("key")
+    copied = stored(copied, "shards")
     start = F.pmod(F.xxhash64("doc_id", "key"), F.lit(shards)).cast("int")
     linked = rows.join(copied, "key", "left_semi").select("doc_id", "text_crc32", "size", "key", start.alias("shard"))
     linked = propagate(linked, shards, -(-total // shards))
     room = {shard: total // shards + (shard < total % shards) for shard in range(shards)}
-    placed = numbered(linked.select("doc_id", "text_crc32", "size", "shard"), "shard", blocks).checkpoint()
+    placed = stored(numbered(linked.select("doc_id", "text_crc32", "size", "shard"), "shard", blocks), "shards")
     capacity = F.element_at(F.array(*(F.lit(room[shard]) for shard in range(shards))), F.col("shard") + 1)
     staying = placed.where(F.col("place") < capacity).select("doc_id", "size", "text_crc32", "shard", F.col("place").alias("slot"))
     taken = {row["shard"]: row["count"] for row in staying.groupBy("shard").count().collect()}

@@ -23,11 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from touchline.llm.text_arrays import HashIndex, join_ranges, text_bytes, text_ranges
 
-CACHED_PIECES = 2_000_000
+CACHED_PIECES = 500_000
+ENCODED_BYTES = 1 << 19
+DECODED_IDS = 1 << 18
 BATCH_PIECE_BYTES = 64
 NO_PAIR = np.int64(2**62)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -275,23 +277,9 @@ def read_codec(rank_file: str) -> BytePairCodec:
     return BytePairCodec(sorted(ranks, key=ranks.__getitem__))
 
 
-def encode_column(codec: BytePairCodec, text: str | Column) -> Column:
-    """The token ids of a text, array<int>."""
-    shared = SparkSession.active().sparkContext.broadcast(codec)
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
-        for texts in batches:
-            _, offsets = text_bytes(texts)
-            ids, ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-            for first, last in text_ranges(offsets):
-                part, end = encoder([text or "" for text in texts.slice(first, last - first).to_pylist()])
-                ids.append(part)
-                ends.append(end + ends[-1][-1])
-            yield pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(ids))
-
-    return encode(text)
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """Offsets of the lists in their flattened values; null counts as empty."""
+    return np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
 
 
 def decode_column(codec: BytePairCodec, ids: str | Column) -> Column:
@@ -301,10 +289,12 @@ def decode_column(codec: BytePairCodec, ids: str | Column) -> Column:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
-            letters, ends = shared.value.decode(lists.flatten().to_numpy())
-            ends = np.concatenate([[0], ends])[bounds]
-            yield pa.array([letters[first:last].tobytes() for first, last in zip(ends, ends[1:])], pa.binary())
+            numbers, bounds, texts = lists.flatten().to_numpy(), list_bounds(lists), []
+            for first, last in text_ranges(bounds, DECODED_IDS):
+                letters, ends = shared.value.decode(numbers[bounds[first] : bounds[last]])
+                ends = np.concatenate([[0], ends])[bounds[first : last + 1] - bounds[first]]
+                texts += [letters[start:end].tobytes() for start, end in zip(ends, ends[1:])]
+            yield pa.array(texts, pa.binary())
 
     return decode(ids)
 
@@ -312,14 +302,27 @@ def decode_column(codec: BytePairCodec, ids: str | Column) -> Column:
 @F.arrow_udf(StringType())
 def ids_digest(ids: pa.Array) -> pa.Array:
     """SHA-256 of token ids written as little-endian unsigned 32-bit integers, in lower-case hex."""
-    bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+    bounds = list_bounds(ids)
     numbers = ids.flatten().to_numpy().astype("<u4")
     return pa.array([hashlib.sha256(numbers[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
 def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """One row per document: doc_id and its token ids."""
-    return documents.select("doc_id", encode_column(codec, "text").alias("ids"))
+    """One row per document: doc_id and its token ids. Rows leave a task in parts of at most ENCODED_BYTES of text."""
+    shared = documents.sparkSession.sparkContext.broadcast(codec)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(shared.value)
+        for batch in batches:
+            _, offsets = text_bytes(batch["text"])
+            for first, last in text_ranges(offsets, ENCODED_BYTES):
+                part = batch.slice(first, last - first)
+                ids, ends = encoder([text or "" for text in part["text"].to_pylist()])
+                lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "ids"])
+
+    texts = documents.select("doc_id", "text")
+    return texts.mapInArrow(encode, StructType([texts.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))]))
 
 
 def round_trip(documents: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -73,3 +73,20 @@ def test_match_end_time_includes_empty_frames(spark, odd_dir):
     df = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
     got = {r["match_id"]: r["end_seconds"] for r in as_dicts(feed.match_end_time(feed.good_frames(df)))}
     assert got == model.match_end(model.frames(rows))
+
+
+def test_bracket_and_quoted_tokens(spark):
+    lines = ['{"frame":4}] trailing', '{"frame":9,"note":"a, INF ,b"}', '{"frame":9,"x\\"":[INF]}', '{"frame":1}\r']
+    good = feed.parse_feed_lines(feed.good_frames(landed(spark, lines)))
+    assert sorted(r["line_no"] for r in as_dicts(good)) == [2, 4]
+
+
+def test_files_with_any_line_ending_and_mark(spark, tmp_path):
+    from touchline.sources.text_files import read_feed_files
+
+    for number, (mark, ending, last) in enumerate([("", "\n", "\n"), ("", "\r\n", "\r\n"), ("﻿", "\n", ""), ("﻿", "\r\n", "\r\n")]):
+        text = mark + ending.join(['{"frame":1}', '{"frame":2}', "bad"]) + last
+        (tmp_path / f"{number}_tracking.txt").write_bytes(text.encode())
+    frames, rejects = read_feed_files(spark, str(tmp_path))
+    assert sorted((r["match_id"], r["frame"]) for r in as_dicts(frames)) == [(0, 1), (0, 2), (1, 1), (1, 2), (2, 2), (3, 2)]
+    assert rejects.count() == 6

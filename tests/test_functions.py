@@ -94,3 +94,19 @@ def test_repr_text_matches_python_float_printing(spark):
     values = [55.0, 0.5, 1e-05, 1.5e-05, 0.0001, 10000000.0, 1e16, 2.5e16, -3e-07, None, 0.0]
     got = one_column(spark, values, "double", repr_text)
     assert got == ["nan" if v is None else repr(v) for v in values]
+
+
+def test_float_text_over_the_whole_exponent_range(spark):
+    import random
+    from decimal import Decimal
+
+    from touchline.functions.keys import float_text
+
+    draw = random.Random(2)
+    values = [draw.uniform(-10, 10) * 10.0 ** draw.randint(-300, 300) for _ in range(500)]
+    values += [1.2345678901234568e-05, 1e20, -1e-7, 1.5e7, 123456789.25, 1e16]
+    table = spark.createDataFrame([(value,) for value in values], "value double")
+    for row in table.select("value", float_text(table["value"]).alias("text")).collect():
+        assert "E" not in row["text"] and float(row["text"]) == row["value"]
+        plain = format(Decimal(repr(row["value"])), "f")
+        assert len(row["text"]) <= len(plain if "." in plain else plain + ".0") + 1

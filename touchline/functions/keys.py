@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.casts import try_cast
 
-
-def _plain_decimal(value: Column) -> Column:
-    """Plain decimal text of a double whose shortest form Spark prints with an exponent.
-
-    The cast to decimal keeps the shortest digits; trailing zeros are then
-    trimmed to one digit after the point. Magnitudes beyond 1e18 keep the
-    exponent form.
-    """
-    digits = F.regexp_replace(try_cast(value, "decimal(38,20)").cast("string"), r"\.?0+$", "")
-    return F.when(digits.contains("."), digits).otherwise(F.concat(digits, F.lit(".0")))
+def _plain_decimal(text: Column) -> Column:
+    """Write ``1.25E-5`` as ``0.0000125``: the digits stay, only the point moves."""
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), r"^-|\.0$", "")
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    exponent = F.substring_index(text, "E", -1).cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    after = F.substring(whole, exponent + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."), F.when(after == "", "0").otherwise(after))
+    return F.concat(sign, F.when(exponent < 0, small).otherwise(large))
 
 
 def float_text(value: Column) -> Column:
@@ -33,7 +33,7 @@ def float_text(value: Column) -> Column:
         F.when(text.isNull() | (text == "NaN"), F.lit("nan"))
         .when(text == "Infinity", F.lit("inf"))
         .when(text == "-Infinity", F.lit("-inf"))
-        .when(text.contains("E"), F.coalesce(_plain_decimal(value.cast("double")), text))
+        .when(text.contains("E"), _plain_decimal(text))
         .otherwise(text)
     )
 

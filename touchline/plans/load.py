@@ -9,8 +9,8 @@ The load is safe to stop and rerun:
   updated. A rerun after a stop appends exactly what is missing, and a
   second run over the same input appends nothing.
 
-Facts are stored partitioned by ``match_id`` so per-match reads and the
-new-id check touch only the matches involved. Before a fact is written it is
+Facts are stored partitioned by ``match_id`` so per-match reads touch only the
+matches involved, and the new-id check only those whose ids could be equal. Before a fact is written it is
 rebalanced on ``match_id``: adaptive execution splits a large match over many
 tasks and merges small ones, so each task writes only a few match folders.
 """
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,7 @@ from pyspark.storagelevel import StorageLevel
 
 from touchline.operators import dimensions, facts
 from touchline.operators.constraints import VIOLATION_COLUMNS
+from touchline.plans.stored import read_if_stored, rows_that_could_clash
 from touchline.schemas import STORED, TABLE_ORDER
 from touchline.sources import documents, feed
 
@@ -39,19 +39,11 @@ def table_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
-def _exists(spark: SparkSession, path: str, schema: str | T.StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def create_tables(spark: SparkSession, warehouse: str) -> None:
     """Create each absent stored table empty, with its stored types."""
     for table in TABLE_ORDER:
         path = table_path(warehouse, table)
-        if not _exists(spark, path, STORED[table]):
+        if read_if_stored(spark, path, STORED[table]) is None:
             empty = spark.createDataFrame([], STORED[table])
             writer = empty.write.mode("errorifexists")
             if table in FACT_TABLES:
@@ -70,18 +62,22 @@ def seed_table(spark: SparkSession, warehouse: str, table: str, rows: DataFrame)
     append_new(spark, warehouse, table, rows)
 
 
-def new_rows(spark: SparkSession, warehouse: str, table: str, rows: DataFrame) -> DataFrame:
-    """Rows whose id is not stored yet."""
+def new_rows(
+    spark: SparkSession, warehouse: str, table: str, rows: DataFrame, matches: DataFrame | None = None
+) -> DataFrame:
+    """Rows whose id is not stored yet. ``matches`` (match ids of the rows) spares reading other matches' facts."""
     stored = read_stored(spark, warehouse, table)
-    if table in FACT_TABLES:
-        return rows.join(stored.select("match_id", "id"), ["match_id", "id"], "left_anti")
+    if table in FACT_TABLES and matches is not None:
+        stored = rows_that_could_clash(stored, matches)
     return rows.join(stored.select("id"), "id", "left_anti")
 
 
-def append_new(spark: SparkSession, warehouse: str, table: str, rows: DataFrame) -> int:
+def append_new(
+    spark: SparkSession, warehouse: str, table: str, rows: DataFrame, matches: DataFrame | None = None
+) -> int:
     """Append the rows whose id is not stored yet; return how many were appended."""
     columns = [f.name for f in STORED[table].fields]
-    fresh = new_rows(spark, warehouse, table, rows.select(*columns))
+    fresh = new_rows(spark, warehouse, table, rows.select(*columns), matches)
     written = Observation(f"{table}_written")
     plain = fresh
     if table in FACT_TABLES:
@@ -171,8 +167,8 @@ class StarInputs:
 def quarantine(spark: SparkSession, warehouse: str, violations: DataFrame) -> None:
     """Append rule breakers not quarantined yet (nulls compare equal), so reruns add nothing."""
     path = table_path(warehouse, QUARANTINE)
-    if _exists(spark, path, QUARANTINE_SCHEMA):
-        stored = spark.read.parquet(path).select(*VIOLATION_COLUMNS)
+    stored = read_if_stored(spark, path, QUARANTINE_SCHEMA)
+    if stored is not None:
         condition = [violations[c].eqNullSafe(stored[c]) for c in VIOLATION_COLUMNS]
         violations = violations.join(stored, condition, "left_anti")
     violations.write.mode("append").parquet(path)
@@ -201,8 +197,9 @@ def load_star_schema(
         quarantine(spark, warehouse, violations)
         violations.unpersist()
         report = []
+        matches = inputs.observations.select("match_id").union(inputs.player_info.select("match_id")).distinct().persist()
         for table in tables or TABLE_ORDER:
-            written = append_new(spark, warehouse, table, inputs.builder(table))
+            written = append_new(spark, warehouse, table, inputs.builder(table), matches)
             report.append((table, written, int(rejected.get(table, 0))))
     finally:
         inputs.unpersist()

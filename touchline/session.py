@@ -8,7 +8,6 @@ survive the loss of any one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,7 +19,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def build_session(
     master: str = "local[*]",
     app_name: str = "touchline",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
     driver_memory: str = "8g",
 ) -> SparkSession:
@@ -30,13 +29,13 @@ def build_session(
     size is under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, any
     larger side goes through a sort-merge join, and skewed join partitions are
     split. Timestamps are handled in UTC. ``driver_memory`` only matters for
-    local mode, where the driver also runs the tasks.
+    local mode, where the driver also runs the tasks. ``shuffle_partitions``
+    unset leaves Spark's own setting, which a cluster sizes for its data.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -45,6 +44,8 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -73,9 +74,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of a job."""
+    """The path of a new folder under the checkpoint root for one run of a job; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -6,8 +6,9 @@ is accepted as a number and becomes a null coordinate downstream. Every other
 line is rejected with a reason instead of failing the load.
 
 Parsing runs inside the JVM with one fixed schema. The line is wrapped in
-``[...]`` and read as a list of frames: a strict parser then rejects trailing
-text, a second object or a bare value, all in the same single pass.
+``[...]`` with a known second frame after it and read as a list of frames. Only
+a good line gives exactly two, the last being the known one; trailing text, a
+closing bracket, a second object or a bare value all fail in the same pass.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from touchline.schemas import FRAME
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 # Of the non-finite number tokens the parser knows, only NaN is accepted.
 NON_FINITE_TOKEN = r"[:,\[]\s*[-+]?(Infinity|INF)\s*[,\]}]"
+QUOTED_TEXT = r'"(?:[^"\\]|\\.)*+"'
+LAST_FRAME = -7046029254386353131
 MATCH_ID_FROM_FILE = r"(\d+)_tracking[^/]*$"
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -34,15 +37,16 @@ def match_id_from_file(path: Column) -> Column:
 
 
 def parse_frames(line: Column) -> Column:
-    """The line read as a list of frames; a good line gives exactly one."""
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(FRAME), JSON_OPTIONS)
+    """The line read as a list of frames; a good line gives its own and the known last one."""
+    return F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"frame":{LAST_FRAME}}}]')), T.ArrayType(FRAME), JSON_OPTIONS)
 
 
 def single_frame(line: Column, frames: Column) -> Column:
     """The frame of a good line, else null. ``frames`` is ``parse_frames(line)``, computed once."""
-    single = F.coalesce(F.size(frames) == 1, F.lit(False))
+    single = F.coalesce((F.size(frames) == 2) & (F.get(frames, 1)["frame"] == LAST_FRAME), F.lit(False))
     # A substring test first keeps the pattern off almost every line.
-    non_finite = (line.contains("Infinity") | line.contains("INF")) & line.rlike(NON_FINITE_TOKEN)
+    unquoted = F.regexp_replace(line, QUOTED_TEXT, '""')
+    non_finite = (line.contains("Infinity") | line.contains("INF")) & unquoted.rlike(NON_FINITE_TOKEN)
     return F.when(single & ~line.startswith(BYTE_ORDER_MARK) & ~non_finite, F.get(frames, 0))
 
 

@@ -9,6 +9,8 @@ weighted Jaccard similarity.
 Documents that agree on a whole band of coordinates are candidates. In each such group all are compared with its
 first and its last document only, so a group of any size costs two comparisons for each member. The comparison is
 exact. Groups of equal texts are represented by one document from the start.
+
+Joins whose sides all grow with the corpus ask for a merge join, so that memory stays bounded at every size.
 """
 
 from __future__ import annotations
@@ -128,7 +130,7 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     keys = bands.select("id", F.explode("bands").alias("band"))
     ends = keys.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     ends = stored(ends, "near-duplicates")
-    pivots = keys.join(ends, "band").select("id", F.explode(F.array("first", "last")).alias("pivot"))
+    pivots = keys.join(ends.hint("merge"), "band").select("id", F.explode(F.array("first", "last")).alias("pivot"))
     pairs = pivots.where("id != pivot").select(F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("pivot"))
     return pairs.distinct()
 
@@ -136,7 +138,7 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
 def similar_pairs(pairs: DataFrame, documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Those pairs whose sets of word runs have a Jaccard similarity of at least `least`, computed exactly."""
     wanted = pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("merge"), "id", "left_semi")
     sets = stored(texts.select("id", shingle_set("text").alias("runs")), "near-duplicates")
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("runs").alias("others")), "pivot")
     common = F.size(F.array_intersect("runs", "others"))
@@ -170,7 +172,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     sketched = stored(sketched, "near-duplicates")
     texts = stored(sketched.groupBy("key").agg(F.min("doc_id").alias("id")), "near-duplicates")
     members = stored(sketched.select("doc_id", "key").join(texts, "key").select("doc_id", "id"), "near-duplicates")
-    bands = sketched.join(members.where("doc_id = id").select("doc_id").distinct(), "doc_id", "left_semi")
+    firsts = members.where("doc_id = id").select("doc_id").distinct()
+    bands = sketched.join(firsts.hint("merge"), "doc_id", "left_semi")
     pairs = candidate_pairs(bands.select(F.col("doc_id").alias("id"), "bands"))
     groups = group_linked(similar_pairs(stored(pairs, "near-duplicates"), documents))
     classes = members.join(groups, "id", "left")

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
-from touchline.llm.dart_minhash import dart_signatures, keep_first_of_class, near_duplicate_classes
+from touchline.llm.dart_minhash import dart_signatures, keep_first_of_class, link_candidates, near_duplicate_classes
 from touchline.llm.text_arrays import scramble
 
 
@@ -59,6 +59,17 @@ def test_chain_of_edits_is_one_class(documents):
     assert set(found_classes(documents(texts)).values()) == {0}
 
 
+def test_links_between_inner_members_of_a_band_are_found(spark, documents):
+    """All texts share one band, but only texts in the middle are alike, some of them over a third one."""
+    words = [[f"w{number}-{place}" for place in range(100)] for number in range(40)]
+    for copy, original, changed in ((21, 7, 4), (22, 21, 9), (30, 12, 2)):
+        words[copy] = [*words[original][:-changed], *(f"new{copy}-{place}" for place in range(changed))]
+    texts = [" ".join(each) for each in words]
+    table = documents(texts)
+    groups = link_candidates(table.selectExpr("doc_id AS id", "array(1L) AS bands"), table)
+    assert {row["id"]: row["root"] for row in groups.collect()} == {7: 7, 21: 7, 22: 7, 12: 12, 30: 12}
+
+
 def test_all_documents(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     assert found_classes(table) == expected_classes({row["doc_id"]: row["text"] for row in table.collect()})

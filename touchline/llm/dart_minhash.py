@@ -7,8 +7,8 @@ earliest dart at each coordinate makes the signature; two documents agree there
 weighted Jaccard similarity.
 
 Documents that agree on a whole band of coordinates are candidates. In each such group all are compared with its
-first and its last document only, so a group of any size costs two comparisons for each member. The comparison is
-exact. Groups of equal texts are represented by one document from the start.
+first and its last document; only where that leaves several classes in a group, members of different classes are
+compared further. The comparison is exact. Groups of equal texts are represented by one document from the start.
 
 Joins whose sides all grow with the corpus ask for a merge join, so that memory stays bounded at every size.
 """
@@ -30,6 +30,7 @@ SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
+PIVOT_GROWTH = 16
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -125,29 +126,29 @@ def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(keys))
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
+def candidate_pairs(keys: DataFrame, ends: DataFrame) -> DataFrame:
     """Pairs (id, pivot) of documents with a band in common; pivots are the first and last document of each band."""
-    keys = bands.select("id", F.explode("bands").alias("band"))
-    ends = keys.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    ends = stored(ends, "near-duplicates")
     pivots = keys.join(ends.hint("merge"), "band").select("id", F.explode(F.array("first", "last")).alias("pivot"))
     pairs = pivots.where("id != pivot").select(F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("pivot"))
     return pairs.distinct()
 
 
-def similar_pairs(pairs: DataFrame, documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Those pairs whose sets of word runs have a Jaccard similarity of at least `least`, computed exactly."""
+def run_sets(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The set of word runs of each document in a pair: id and runs."""
     wanted = pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("merge"), "id", "left_semi")
-    sets = stored(texts.select("id", shingle_set("text").alias("runs")), "near-duplicates")
+    return texts.select("id", shingle_set("text").alias("runs"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Those pairs whose sets of word runs have a Jaccard similarity of at least `least`, computed exactly."""
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("runs").alias("others")), "pivot")
     common = F.size(F.array_intersect("runs", "others"))
-    return both.where(common >= least * (F.size("runs") + F.size("others") - common)).select("id", "pivot")
+    return both.where(common >= least * (F.size("runs") + F.size("others") - common)).select(pairs.columns)
 
 
 def group_linked(links: DataFrame) -> DataFrame:
     """Connected documents: id and the lowest id that can be reached over links, for every id with a link."""
-    links = stored(links, "near-duplicates")
     both = links.union(links.select("pivot", "id")).toDF("id", "other")
     groups = both.groupBy("id").agg(F.min("other").alias("root")).select("id", F.least("id", "root").alias("root"))
     groups = stored(groups, "near-duplicates")
@@ -161,6 +162,54 @@ def group_linked(links: DataFrame) -> DataFrame:
             return groups
 
 
+def in_split_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members (band, id) of bands that hold documents of several groups, with the root of their group."""
+    rooted = members.join(groups, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+    rooted = stored(rooted, "near-duplicates")
+    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return stored(rooted.join(split.select("band"), "band", "left_semi"), "near-duplicates")
+
+
+def link_candidates(bands: DataFrame, documents: DataFrame) -> DataFrame:
+    """Groups (id, root) of similar documents among those that share a band, given the bands of each id.
+
+    The first and the last document of a band are compared with all others in it, which joins most groups. Where a
+    band is left with several groups, further pivots are compared with the members of other groups, PIVOT_GROWTH times
+    as many in each round, until every member was a pivot or one group is left. So no link between groups is lost.
+    """
+    keys = bands.select("id", F.explode("bands").alias("band"))
+    ends = keys.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("members"))
+    ends = stored(ends.where("first < last"), "near-duplicates")
+    pairs = stored(candidate_pairs(keys, ends), "near-duplicates")
+    sets = stored(run_sets(pairs, documents), "near-duplicates")
+    links = stored(similar_pairs(pairs, sets), "near-duplicates")
+    groups = group_linked(links)
+    inner = keys.join(ends.where("members > 3").hint("merge"), "band").where("id != first AND id != last")
+    rest, pivots_each = in_split_bands(inner.select("band", "id"), groups), PIVOT_GROWTH
+    while not rest.isEmpty():
+        slot = F.pmod(F.xxhash64("id", F.lit(pivots_each)), F.lit(pivots_each))
+        pivots = rest.groupBy("band", slot).agg(F.min(F.struct("id", "root")).alias("one"))
+        pivots = stored(pivots.select("band", F.col("one.id").alias("pivot"), F.col("one.root").alias("other")), "near-duplicates")
+        ends = F.array_sort(F.array(F.struct("id", "root"), F.struct(F.col("pivot").alias("id"), F.col("other").alias("root"))))
+        pairs = rest.join(pivots, "band").where("root != other").select(ends.alias("ends")).distinct()
+        pairs = pairs.selectExpr("ends[0].id AS id", "ends[1].id AS pivot", "ends[0].root AS root", "ends[1].root AS other")
+        links = similar_pairs(stored(pairs, "near-duplicates"), sets)
+        groups = merge_groups(groups, stored(links.selectExpr("root AS id", "other AS pivot").distinct(), "near-duplicates"))
+        compared = pivots.select("band", F.col("pivot").alias("id"))
+        rest = in_split_bands(rest.select("band", "id").join(compared, ["band", "id"], "left_anti"), groups)
+        pivots_each *= PIVOT_GROWTH
+    return groups
+
+
+def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (id, root) after links between roots; a root without a group yet gets one."""
+    if links.isEmpty():
+        return groups
+    merged = group_linked(links).toDF("root", "joined")
+    groups = groups.union(merged.select("root", "root")).distinct().join(merged, "root", "left")
+    return stored(groups.select("id", F.coalesce("joined", "root").alias("root")), "near-duplicates")
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """Per document: class_id, the lowest doc_id of its group, and text_id, the lowest doc_id with an equal text.
 
@@ -174,8 +223,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members = stored(sketched.select("doc_id", "key").join(texts, "key").select("doc_id", "id"), "near-duplicates")
     firsts = members.where("doc_id = id").select("doc_id").distinct()
     bands = sketched.join(firsts.hint("merge"), "doc_id", "left_semi")
-    pairs = candidate_pairs(bands.select(F.col("doc_id").alias("id"), "bands"))
-    groups = group_linked(similar_pairs(stored(pairs, "near-duplicates"), documents))
+    groups = link_candidates(bands.select(F.col("doc_id").alias("id"), "bands"), documents)
     classes = members.join(groups, "id", "left")
     return classes.select("doc_id", F.coalesce("root", "id").alias("class_id"), F.col("id").alias("text_id"))
 

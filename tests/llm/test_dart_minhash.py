@@ -6,7 +6,13 @@ from itertools import combinations
 
 import numpy as np
 
-from touchline.llm.dart_minhash import dart_signatures, keep_first_of_class, link_candidates, near_duplicate_classes
+from touchline.llm.dart_minhash import (
+    dart_signatures,
+    keep_first_of_class,
+    link_candidates,
+    near_duplicate_classes,
+    share_rare_runs,
+)
 from touchline.llm.text_arrays import scramble
 
 
@@ -91,3 +97,22 @@ def test_one_of_each_class_stays(documents, empty):
     assert sorted(row["doc_id"] for row in kept.collect()) == [0, 1, 3, 4]
     assert kept.columns == table.columns
     assert keep_first_of_class(empty).count() == 0
+
+
+def test_rare_runs_bring_similar_sets_together(spark):
+    """Made-up sets: 300 with one long passage in common and runs of their own, some of them altered copies."""
+    draw = random.Random(8)
+    passage = list(range(60))
+    sets = {number: {*passage, *(1000 * number + own for own in range(1, draw.randint(10, 40)))} for number in range(1, 301)}
+    for copy in range(301, 341):
+        runs = sorted(sets[copy - 300])
+        sets[copy] = {*runs[draw.randint(0, 12) :], *(1000 * copy + own for own in range(draw.randint(0, 6)))}
+    table = spark.createDataFrame([(number, sorted(each)) for number, each in sets.items()], "id long, runs array<long>")
+    bands = defaultdict(list)
+    for band, number, leads in share_rare_runs(table.select("id"), table).collect():
+        bands[band].append((number, leads))
+    together = {frozenset((a, b)) for members in bands.values() for a, leads in members if leads for b, _ in members if a != b}
+    alike = {frozenset((a, b)) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(alike) >= 10
+    assert alike <= together
+    assert len(together) < 0.1 * len(sets) ** 2 / 2

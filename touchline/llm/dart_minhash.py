@@ -7,8 +7,9 @@ earliest dart at each coordinate makes the signature; two documents agree there
 weighted Jaccard similarity.
 
 Documents that agree on a whole band of coordinates are candidates. In each such group all are compared with its
-first and its last document; only where that leaves several classes in a group, members of different classes are
-compared further. The comparison is exact. Groups of equal texts are represented by one document from the start.
+first and its last document. Where that leaves several classes in a group, most members only have a passage in common;
+those that are still alike must share one of their rarest runs, so only such members are compared further. The
+comparison is exact. Groups of equal texts are represented by one document from the start.
 
 Joins whose sides all grow with the corpus ask for a merge join, so that memory stays bounded at every size.
 """
@@ -163,19 +164,43 @@ def group_linked(links: DataFrame) -> DataFrame:
 
 
 def in_split_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members (band, id) of bands that hold documents of several groups, with the root of their group."""
-    rooted = members.join(groups, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+    """The members (band, id, leads) of bands with several groups and a leading member, with the root of their group."""
+    rooted = members.join(groups, "id", "left").select("band", "id", "leads", F.coalesce("root", "id").alias("root"))
     rooted = stored(rooted, "near-duplicates")
-    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("leads").alias("open"))
+    split = split.where("low < high AND open")
     return stored(rooted.join(split.select("band"), "band", "left_semi"), "near-duplicates")
 
 
+def share_rare_runs(ids: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Rows (band, id, leads) that bring together any two of the documents with a similarity of at least `least`.
+
+    Two such documents share at least `least` of the runs of the larger set and 2 * least / (1 + least) of those of the
+    smaller. Leaving out one run less than that many, the most frequent ones, they still share one of the others, which
+    serve as bands. The smaller set leads in that band, so only leading members need to be compared with the rest of
+    it. A passage that many documents repeat brings none of them together. Runs of a single document count as the
+    rarest, but need no row.
+    """
+    runs = sets.join(ids.distinct().hint("merge"), "id", "left_semi")
+    runs = runs.select("id", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    repeated = stored(runs.groupBy("run").agg(F.count("*").alias("holders")).where("holders > 1"), "near-duplicates")
+    held = runs.join(repeated.hint("merge"), "run").groupBy("id", "size")
+    held = held.agg(F.array_sort(F.collect_list(F.struct("holders", "run"))).alias("held"))
+    rare, leading = (
+        F.greatest(F.lit(0), F.size("held") + 1 - F.ceil(F.col("size") * share - 1e-6)).cast("int")
+        for share in (least, 2 * least / (1 + least))
+    )
+    held = held.select("id", leading.alias("leading"), F.posexplode(F.slice("held", 1, rare)).alias("place", "one"))
+    return held.select(F.col("one.run").alias("band"), "id", F.expr("place < leading").alias("leads"))
+
+
 def link_candidates(bands: DataFrame, documents: DataFrame) -> DataFrame:
     """Groups (id, root) of similar documents among those that share a band, given the bands of each id.
 
     The first and the last document of a band are compared with all others in it, which joins most groups. Where a
-    band is left with several groups, further pivots are compared with the members of other groups, PIVOT_GROWTH times
-    as many in each round, until every member was a pivot or one group is left. So no link between groups is lost.
+    band is left with several groups, its members are dealt anew by their rare runs. Among those that share one, further
+    pivots are compared with the members of other groups, PIVOT_GROWTH times as many in each round, until every leading
+    member was a pivot or one group is left. So no link between groups is lost.
     """
     keys = bands.select("id", F.explode("bands").alias("band"))
     ends = keys.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("members"))
@@ -185,10 +210,11 @@ def link_candidates(bands: DataFrame, documents: DataFrame) -> DataFrame:
     links = stored(similar_pairs(pairs, sets), "near-duplicates")
     groups = group_linked(links)
     inner = keys.join(ends.where("members > 3").hint("merge"), "band").where("id != first AND id != last")
-    rest, pivots_each = in_split_bands(inner.select("band", "id"), groups), PIVOT_GROWTH
+    rest = in_split_bands(inner.select("band", "id", F.lit(True).alias("leads")), groups)
+    rest, pivots_each = in_split_bands(share_rare_runs(rest.select("id"), sets), groups), PIVOT_GROWTH
     while not rest.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(pivots_each)), F.lit(pivots_each))
-        pivots = rest.groupBy("band", slot).agg(F.min(F.struct("id", "root")).alias("one"))
+        pivots = rest.where("leads").groupBy("band", slot).agg(F.min(F.struct("id", "root")).alias("one"))
         pivots = stored(pivots.select("band", F.col("one.id").alias("pivot"), F.col("one.root").alias("other")), "near-duplicates")
         ends = F.array_sort(F.array(F.struct("id", "root"), F.struct(F.col("pivot").alias("id"), F.col("other").alias("root"))))
         pairs = rest.join(pivots, "band").where("root != other").select(ends.alias("ends")).distinct()
@@ -196,7 +222,7 @@ def link_candidates(bands: DataFrame, documents: DataFrame) -> DataFrame:
         links = similar_pairs(stored(pairs, "near-duplicates"), sets)
         groups = merge_groups(groups, stored(links.selectExpr("root AS id", "other AS pivot").distinct(), "near-duplicates"))
         compared = pivots.select("band", F.col("pivot").alias("id"))
-        rest = in_split_bands(rest.select("band", "id").join(compared, ["band", "id"], "left_anti"), groups)
+        rest = in_split_bands(rest.select("band", "id", "leads").join(compared, ["band", "id"], "left_anti"), groups)
         pivots_each *= PIVOT_GROWTH
     return groups
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.buckets import INTENSITY_WIDTH, bucket_label, time_bucket
-from touchline.operators.ordered import lag_across_blocks
+from touchline.operators.ordered import lag_across_blocks, running_across_blocks
 
 # Distance scans run in blocks of this many clock seconds per object and period.
 DISTANCE_BLOCK_SECONDS = 300
@@ -16,12 +16,11 @@ def _located(spatial: DataFrame) -> DataFrame:
     return spatial.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def _path_steps(located: DataFrame, keys: list[str], block_seconds: int) -> DataFrame:
-    """Steps between successive clocks of each path in ``keys``, with ``step`` metres and ``dt`` seconds.
+def _path_points(located: DataFrame, keys: list[str], block_seconds: int) -> DataFrame:
+    """The points of each path in ``keys``, one per clock, each beside the point before it (``prev_...``).
 
-    Rows sharing a clock are first replaced by their mean position; the path
-    then joins the points in clock order with straight lines. The first point
-    of a path has ``has_prev`` false and null ``step`` and ``dt``.
+    Rows sharing a clock are replaced by their mean position. The first point
+    of a path has ``has_prev`` false.
 
     One shuffle on (keys, block) serves the clock averaging, the window within
     each block and the per-block summary; a block is one path's
@@ -33,13 +32,25 @@ def _path_steps(located: DataFrame, keys: list[str], block_seconds: int) -> Data
         .groupBy(*keys, "_block", "timestamp")
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
     )
-    with_prev = lag_across_blocks(points, keys, ["timestamp"], "_block", ["x", "y", "timestamp"])
+    return lag_across_blocks(points, keys, ["timestamp"], "_block", ["x", "y", "timestamp"])
+
+
+def _step_length() -> Column:
+    """Metres from the point before, null for the first point of a path."""
     dx = F.col("x") - F.col("prev_x")
     dy = F.col("y") - F.col("prev_y")
-    return with_prev.select(
+    return F.when(F.col("has_prev"), F.sqrt(dx * dx + dy * dy))
+
+
+def _path_steps(located: DataFrame, keys: list[str], block_seconds: int) -> DataFrame:
+    """Steps between successive points of each path in ``keys``, with ``step`` metres and ``dt`` seconds.
+
+    The first point of a path has ``has_prev`` false and null ``step`` and ``dt``.
+    """
+    return _path_points(located, keys, block_seconds).select(
         *keys,
         "has_prev",
-        F.when(F.col("has_prev"), F.sqrt(dx * dx + dy * dy)).alias("step"),
+        _step_length().alias("step"),
         F.when(F.col("has_prev"), F.col("timestamp") - F.col("prev_timestamp")).alias("dt"),
     )
 
@@ -58,6 +69,79 @@ def distance_covered(spatial: DataFrame, block_seconds: int = DISTANCE_BLOCK_SEC
     )
 
 
+def peak_distance(spatial: DataFrame, seconds: int = DISTANCE_BLOCK_SECONDS, ball: int = 55) -> DataFrame:
+    """The greatest distance each player covers in any ``seconds`` of one period, and when that stretch starts.
+
+    The best stretch that ends at a point starts at the earliest point at most
+    ``seconds`` before it. To find that point in one ordered pass, each point
+    also sends a question back to the clock ``seconds`` earlier, which the
+    next point from there on answers. Blocks are ``seconds`` long, so the
+    answer lies in the question's block or the next one.
+    """
+    keys = ["match_id", "trackable_object", "period"]
+    points = _path_points(_located(spatial).where(F.col("trackable_object") != ball), keys, seconds)
+    points = points.withColumn("_step", F.coalesce(_step_length(), F.lit(0.0)))
+    points = running_across_blocks(points, keys, ["timestamp"], "_block", "_step", "sum", "_covered")
+    micros = F.round(F.col("timestamp") * 1_000_000).cast("long")
+    point = F.struct("timestamp", "_covered")
+    nothing = F.lit(None).cast("struct<timestamp: double, _covered: double>")
+
+    def event(block: Column, clock: Column, start: Column, end: Column) -> Column:
+        return F.struct(block.alias("_block"), clock.alias("_clock"), start.alias("_start"), end.alias("_end"))
+
+    span = seconds * 1_000_000
+    events = F.array(
+        event(F.floor(micros / span), micros, point, nothing),
+        event(F.floor(micros / span) - 1, micros, point, nothing),
+        event(F.floor((micros - span) / span), micros - span, nothing, point),
+    )
+    backwards = Window.partitionBy(*keys, "_block").orderBy(F.desc("_clock"), F.col("_start").isNull())
+    backwards = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = (
+        points.select(*keys, F.inline(events))
+        .withColumn("_start", F.last("_start", ignorenulls=True).over(backwards))
+        .where(F.col("_end").isNotNull())
+    )
+    distance = F.greatest(F.lit(0.0), F.col("_end._covered") - F.col("_start._covered"))
+    best = F.max(F.struct(distance.alias("distance"), F.col("period"), F.col("_start.timestamp").alias("start")))
+    return (
+        stretches.groupBy("match_id", "trackable_object")
+        .agg(best.alias("b"))
+        .select(
+            "match_id",
+            "trackable_object",
+            F.col("b.distance").alias("peak_distance"),
+            F.col("b.period").alias("period"),
+            F.col("b.start").alias("start_seconds"),
+        )
+    )
+
+
+def resampled_tracks(
+    spatial: DataFrame, widest_gap: float = 10.0, block_seconds: int = DISTANCE_BLOCK_SECONDS
+) -> DataFrame:
+    """Every object's position at each whole second of a period, whatever the feed's frame rate.
+
+    Between two points at most ``widest_gap`` seconds apart the position lies
+    on the straight line between them; wider gaps stay open.
+    """
+    keys = ["match_id", "trackable_object", "period"]
+    now, before = F.col("timestamp"), F.col("prev_timestamp")
+    bridged = F.col("has_prev") & (now - before < widest_gap + 1e-6)
+    first = F.when(bridged, F.floor(before) + 1).otherwise(F.ceil(now))
+    seconds = F.when(first <= F.floor(now), F.sequence(first, F.floor(now)))
+    part = (F.col("second") - before) / (now - before)
+
+    def at_second(value: str) -> Column:
+        start = F.col(f"prev_{value}")
+        return F.when(F.col("second") == now, F.col(value)).otherwise(start + (F.col(value) - start) * part)
+
+    points = _path_points(_located(spatial), keys, block_seconds)
+    return points.select("*", F.explode(seconds).alias("second")).select(
+        *keys, "second", at_second("x").alias("x"), at_second("y").alias("y")
+    )
+
+
 def ball_speed(
     spatial: DataFrame, ball: int = 55, fast_speed: float = 10.0, block_seconds: int = DISTANCE_BLOCK_SECONDS
 ) -> DataFrame:

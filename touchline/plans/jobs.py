@@ -94,7 +94,12 @@ def parse_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.reject_feed_lines(Inputs(spark, folder).feed)
+    """Store the bad lines (``lines``) and their number per file (``per_file``) in a new work folder; return the lines."""
+    work = new_work_dir(spark, "feed_rejects")
+    feed.reject_feed_lines(Inputs(spark, folder).feed).write.parquet(f"{work}/lines")
+    rejects = spark.read.parquet(f"{work}/lines")
+    feed.rejects_per_file(rejects).write.parquet(f"{work}/per_file")
+    return rejects
 
 
 def tracking_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +156,10 @@ def reference_exact_hash_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_star_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).star().violations()
+    """Store every rule breaker in the quarantine table of a new work folder and return that table."""
+    warehouse = new_work_dir(spark, "reject_star_rows")
+    load.quarantine(spark, warehouse, Inputs(spark, folder).star().violations())
+    return spark.read.parquet(load.table_path(warehouse, load.QUARANTINE))
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,9 +287,27 @@ def possession_turnovers(spark: SparkSession, folder: str) -> DataFrame:
     return possession.possession_turnovers(spells, inputs.player_info)
 
 
+def pass_network(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return possession.pass_network(possession.possession_spells(inputs.distinct_frames), inputs.roster)
+
+
+def holder_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return possession.holder_pressure(inputs.frames, inputs.roster)
+
+
 # Movement and coverage ---------------------------------------------------
 
 
+def peak_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.peak_distance(Inputs(spark, folder).spatial)
+
+
+def resampled_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.resampled_tracks(Inputs(spark, folder).spatial)
+
+
 def distance_covered(spark: SparkSession, folder: str) -> DataFrame:
     return movement.distance_covered(Inputs(spark, folder).spatial)
 
@@ -364,6 +390,16 @@ def seconds_played_season(spark: SparkSession, folder: str) -> DataFrame:
     return reports.seconds_played_season(inputs.performance, dimensions.match_dim(inputs.first_documents))
 
 
+def team_season_report(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return reports.team_season_report(
+        inputs.first_documents,
+        possession.possession_share(inputs.possession),
+        player_match_report(spark, folder),
+        spread.spread_by_team(inputs.spatial, inputs.roster),
+    )
+
+
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return reports.match_summary(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -91,6 +91,42 @@ def player_match_report(
     )
 
 
+def team_season_report(first_documents: DataFrame, share: DataFrame, players: DataFrame, spread: DataFrame) -> DataFrame:
+    """Season figures per competition and team: at home, away and overall (venue ``all``).
+
+    ``share``, ``players`` and ``spread`` are the possession shares, the player
+    match report and the spread by team. Each is reduced to one value per match
+    and team first. A match without a value, or without any distance run, is
+    left out of that mean.
+    """
+    home, away = F.col("home_team_score"), F.col("away_team_score")
+
+    def entry(team: str, venue: str, scored: Column, conceded: Column) -> Column:
+        points = F.when(scored > conceded, 3).when(scored == conceded, 1).otherwise(0)
+        return F.struct(F.col(team)["id"].alias("team_id"), F.lit(venue).alias("venue"), points.cast("long").alias("points"))
+
+    entries = F.array(entry("home_team", "home", home, away), entry("away_team", "away", away, home))
+    matches = first_documents.select(
+        F.col("id").alias("match_id"), F.col("competition_edition.name").alias("competition"), F.inline(entries)
+    ).where(F.col("team_id").isNotNull() & F.col("competition").isNotNull())
+    distance = players.groupBy("match_id", "team_id").agg(F.sum("distance").alias("distance")).where("distance > 0")
+    spread = spread.groupBy("match_id", "team_id").agg(F.avg("spread").alias("spread"))
+    for values in (share.select("match_id", "team_id", F.col("share").alias("possession")), distance, spread):
+        matches = matches.join(values, ["match_id", "team_id"], "left")
+    venues = F.explode(F.array("venue", F.lit("all"))).alias("venue")
+    return (
+        matches.select("competition", "team_id", "points", "possession", "distance", "spread", venues)
+        .groupBy("competition", "team_id", "venue")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.sum("points").alias("points"),
+            F.avg("possession").alias("possession"),
+            F.avg("distance").alias("distance"),
+            F.avg("spread").alias("spread"),
+        )
+    )
+
+
 def seconds_played_season(performance: DataFrame, matches: DataFrame) -> DataFrame:
     """Season totals per player and competition: seconds, matches with time played, goals."""
     return (

@@ -19,6 +19,23 @@ def test_parts_of_a_page():
     assert main_text("", weights) == "" and main_text("<p", weights) in ("", "<p")
 
 
+def test_text_after_raw_elements_is_kept():
+    raw = [
+        "<script>for(i=0;i<n;i++){f(i)}</script>",
+        "<SCRIPT>if(a<b)c='</p>'</Script >",
+        """<script><!-- write("<script>a<b</script>") //--></script>""",
+        "<script><!-- hide\nif(a<b)c() </script>",
+        "<style>/* a<b */</style>",
+        "<textarea>a<b</textarea>",
+        "<template><script>x<y;s='</script></template>",
+        "<svg><title>a</svg>",
+    ]
+    for each in raw:
+        page = f"<article><p>Before.</p>{each}<p>After.</p></article><script>last()</script>"
+        assert [block.text for block in split_blocks(page)] == ["Before.", "After."], each
+    assert [block.text for block in split_blocks("<title>i<n</title><p>Text.</p><script>i<n")] == ["Text."]
+
+
 def test_page_without_marks_keeps_its_long_text():
     weights = train_classifier([PAGE.replace("Second.", "A long sentence with many words stands here. " * 9)] * 5)
     prose = "Here stands a long sentence that tells the reader something. " * 6

@@ -29,6 +29,9 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements whose text is never shown as text of the page.
 HIDDEN = {"script", "style", "template", "noscript", "title", "textarea", "select", "svg", "iframe", "object", "button"}
+# Hidden elements whose inside is plain text up to their closing tag, so that `<` does not start a tag there.
+RAW = {"script", "style", "title", "textarea", "noscript", "iframe"}
+SCRIPT_MARK = re.compile(r"<!--(?!-*>)|-->|<(/?)script(?=[\s/>])", re.I)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CONTENT_TAGS = {"article", "main"}
@@ -63,6 +66,40 @@ def _mark(tag: str, attributes: str, inside: int) -> int:
     return 1 if inside or tag in CONTENT_TAGS or names and CONTENT_NAMES.search(names) and tag != "body" else 0
 
 
+def _raw_end(page: str, tag: str, start: int) -> int:
+    """Where the closing tag of a raw element begins; the end of the page if there is none.
+
+    A script may hold a whole script element inside `<!--` and `-->`, whose closing tag does not count.
+    """
+    if tag != "script":
+        found = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(page, start)
+        return found.start() if found else len(page)
+    comment = nested = False
+    for found in SCRIPT_MARK.finditer(page, start):
+        if found[1] is None:
+            comment, nested = found[0] == "<!--", nested and found[0] == "<!--"
+        elif not found[1]:
+            nested = comment
+        elif nested:
+            nested = False
+        else:
+            return found.start()
+    return len(page)
+
+
+def _tags(page: str) -> Iterator[re.Match[str]]:
+    """The tags, comments and declarations of a page in order, without what only looks like one in a raw element."""
+    place, drawing = 0, False
+    while found := TAG.search(page, place):
+        yield found
+        place, tag = found.end(), (found[2] or "").lower()
+        opens = tag and not found[1] and not found[3].endswith("/")
+        if tag == "svg":
+            drawing = bool(opens)
+        elif opens and tag in RAW and not drawing:
+            place = _raw_end(page, tag, place)
+
+
 def split_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space made single."""
     blocks: list[Block] = []
@@ -79,7 +116,7 @@ def split_blocks(page: str) -> list[Block]:
         links = 0
 
     hidden = ""
-    for found in TAG.finditer(page):
+    for found in _tags(page):
         tag = (found[2] or "").lower()
         if hidden and not (found[1] and tag == hidden):
             if hidden not in ("script", "style"):

@@ -32,6 +32,15 @@ def test_bad_host_is_blocked_only_with_enough_evidence(pages, labels):
     assert verdicts == {"spam.org": "block", "fine.org": "allow", "new.org": "allow", "once.org": "allow"}
 
 
+def test_host_without_labels_follows_its_domain_or_suffix(pages, labels):
+    urls = [f"http://a.spam.org/{i}" for i in range(60)] + [f"http://a.fine.org/{i}" for i in range(60, 160)]
+    urls += [f"http://s{i}.bad/{i}" for i in range(160, 260)]
+    new = {"new.spam.org": "block", "new.fine.org": "allow", "other.org": "allow", "new.bad": "block", "new.info": "allow"}
+    outcomes = labels([(i, int(60 <= i < 160), 0) for i in range(260)])
+    judged = judge_urls(pages(urls + [f"http://{host}/x" for host in new]), outcomes).where("page_id >= 260")
+    assert {row["host"]: row["verdict"] for row in judged.collect()} == new
+
+
 def test_shrinking_follows_the_domain(spark):
     rows = [("a.bad.org", True)] * 50 + [("b.bad.org", True)] + [("a.good.org", False)] * 50 + [("b.good.org", True)]
     means = {row["host"]: row["mean"] for row in host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}

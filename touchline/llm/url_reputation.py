@@ -2,8 +2,8 @@
 
 Reputation is empirical Bayes. The share of bad pages of a host follows a beta distribution whose mean is that of
 its registered domain, which in turn is drawn to the mean of its suffix, and that to the mean of all pages. A host
-with few labelled pages thus stays near its domain. A host is blocked only if the lower bound of its share of bad
-pages exceeds a limit.
+with few labelled pages thus stays near its domain, and one without any takes over the mean of the nearest level that
+has some. A host is blocked only if the lower bound of its share of bad pages exceeds a limit.
 """
 
 from __future__ import annotations
@@ -56,11 +56,11 @@ def fitting_rule(host: str, path: str, rules: dict[str, str] = RULES) -> Column:
 def host_reputation(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES) -> DataFrame:
     """Per host: labelled pages, posterior mean share of bad pages and its lower bound.
 
-    `outcomes` has a host and `bad` (boolean) for each labelled page; rows with a null in either are ignored. The
-    weight of the level above counts as `prior_pages` further pages.
+    `outcomes` has a host and `bad` (boolean) for each page; `bad` is null for pages without a label, which only add
+    their host. Rows without a host are ignored. The weight of the level above counts as `prior_pages` further pages.
     """
-    hosts = outcomes.where("host IS NOT NULL AND bad IS NOT NULL").groupBy("host")
-    hosts = hosts.agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad_pages"))
+    hosts = outcomes.where("host IS NOT NULL").groupBy("host")
+    hosts = hosts.agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad_pages"))
     hosts = hosts.withColumn("suffix", host_suffix("host")).withColumn("domain", registered_domain("host", "suffix"))
     counts = [F.sum("pages").alias("pages"), F.sum("bad_pages").alias("bad_pages")]
     domains = hosts.groupBy("suffix", "domain").agg(*counts)
@@ -91,11 +91,13 @@ def labelled_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """Per page: host, path, the rule that fits and the verdict, allow or block.
 
-    Without a rule the host's reputation decides; hosts without labelled pages, the empty one included, are allowed.
+    Without a rule the host's reputation decides. Hosts without labelled pages, the empty one included, have that of
+    their domain, suffix or all pages.
     """
     split = pages.select("page_id", url_part("url", 1).alias("host"), url_part("url", 2).alias("path"))
     found = split.withColumn("rule", fitting_rule("host", "path", rules))
-    blocked = host_reputation(labelled_outcomes(pages, labels)).select("host", (F.col("bound") > BLOCKED_SHARE).alias("blocked"))
+    outcomes = labelled_outcomes(pages, labels).unionByName(split.select("host", F.lit(None).cast("boolean").alias("bad")))
+    blocked = host_reputation(outcomes).select("host", (F.col("bound") > BLOCKED_SHARE).alias("blocked"))
     by_rule = F.create_map(*(F.lit(each) for pair in rules.items() for each in pair))[F.col("rule")]
     by_host = F.when(F.coalesce("blocked", F.lit(False)), "block").otherwise("allow")
     judged = found.join(blocked, "host", "left").withColumn("verdict", F.coalesce(by_rule, by_host))

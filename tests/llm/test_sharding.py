@@ -38,6 +38,27 @@ def test_group_larger_than_a_shard_and_only_copies(documents):
     shards_of(documents([f"pair {i // 2}" for i in range(160)]))
 
 
+def spread(found, texts):
+    """For each text, the number of shards that hold its copies."""
+    held = defaultdict(set)
+    for number, text in enumerate(texts):
+        held[text].add(found[number]["shard"])
+    return {text: len(shards) for text, shards in held.items()}
+
+
+@pytest.mark.parametrize("count", [160, 4000])
+def test_pairs_alone_are_never_split(documents, count):
+    texts = [f"pair {i // 2}" for i in range(count)]
+    assert set(spread(shards_of(documents(texts)), texts).values()) == {1}
+
+
+def test_group_with_a_third_of_all_rows_among_pairs(documents):
+    texts = ["same"] * 1500 + [f"pair {i // 2}" for i in range(3000)]
+    held = spread(shards_of(documents(texts)), texts)
+    assert held.pop("same") == 3
+    assert sum(shards > 1 for shards in held.values()) <= 7
+
+
 def test_all_documents(odd_documents):
     assert len(shards_of(odd_documents)) == odd_documents.count()
 

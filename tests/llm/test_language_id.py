@@ -1,6 +1,8 @@
+from collections import Counter
+
 import numpy as np
 
-from touchline.llm.language_id import ByteTagger, identify_languages, keep_identified
+from touchline.llm.language_id import TEXTS_PER_LANGUAGE, ByteTagger, identify_languages, keep_identified, train_tagger
 
 
 def test_gradients_match_differences():
@@ -41,3 +43,13 @@ def test_filter_and_tables_without_labels(documents, empty):
     assert sorted(row["doc_id"] for row in kept.collect()) == list(range(9)) and kept.columns == table.columns
     assert identify_languages(documents([("text", None)])).first()["lang_pred"] == "und"
     assert identify_languages(empty).count() == 0
+
+
+def test_copies_count_once_in_training(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(ByteTagger, "train", lambda self, texts, targets: taken.extend(zip(texts, targets)))
+    copies = ["concat('copy ', id % 5) AS text", "concat('l', id % 5) AS lang"]
+    varied = ["concat('text ', greatest(id, 20000)) AS text", "'varied' AS lang"]
+    train_tagger(spark.range(30000).selectExpr(*copies).union(spark.range(30000).selectExpr(*varied)))
+    assert Counter(target for _, target in taken) == {0: 1, 1: 1, 2: 1, 3: 1, 4: 1, 5: TEXTS_PER_LANGUAGE}
+    assert len(set(taken)) == len(taken)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from touchline.llm.text_arrays import text_bytes
 
@@ -152,21 +152,26 @@ class ByteTagger:
 
 
 def train_tagger(labelled: DataFrame, text: str = "text", label: str = "lang") -> ByteTagger:
-    """Train on rows with a text and a label: about TEXTS_PER_LANGUAGE texts for each label, chosen by a hash.
+    """Train on rows with a text and a label: at most TEXTS_PER_LANGUAGE different texts for each label, chosen by a hash.
 
-    Of each chosen text, SAMPLE_CHARACTERS characters from a hashed position are used, so the sample's size is
+    Copies count once, so a label with few texts in many copies is learned too. Of each chosen text, SAMPLE_CHARACTERS characters from a hashed position are used, so the sample's size is
     bounded by the number of labels. Without usable rows the tagger has no labels and rejects every text.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("length(trim(text)) > 0 AND label IS NOT NULL")
-    counts = rows.groupBy("label").count().toArrow().to_pydict()
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counts = rows.select("label", "hash").distinct().groupBy("label").count().toArrow().to_pydict()
     labels = sorted(counts["label"])
     if not labels:
         return ByteTagger([])
-    shares = {name: min(1.0, TEXTS_PER_LANGUAGE / count) for name, count in zip(counts["label"], counts["count"])}
+    # A quarter more than needed is drawn; the exact limit follows on this small rest.
+    shares = {name: min(1.0, 1.25 * TEXTS_PER_LANGUAGE / count) for name, count in zip(counts["label"], counts["count"])}
     share = F.element_at(F.create_map(*(F.lit(each) for pair in shares.items() for each in pair)), F.col("label"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
+    chance = F.pmod("hash", F.lit(1_000_003)) / 1_000_003.0
     first = F.pmod(F.hash("text"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARACTERS)) + 1
-    chosen = rows.where(chance < share).select("label", F.substring("text", first, F.lit(SAMPLE_CHARACTERS)).alias("part"))
+    part = F.substring("text", first, F.lit(SAMPLE_CHARACTERS)).alias("part")
+    drawn = rows.where(chance < share).select("label", "hash", part).distinct()
+    number = F.row_number().over(Window.partitionBy("label").orderBy("hash", "part"))
+    chosen = drawn.withColumn("number", number).where(F.col("number") <= TEXTS_PER_LANGUAGE).select("label", "part")
     sample = chosen.orderBy("label", "part").toArrow().to_pydict()
     tagger = ByteTagger(labels)
     tagger.train([part.encode() for part in sample["part"]], np.array([labels.index(name) for name in sample["label"]]))

@@ -24,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove documents that repeat benchmark items."""
+    """Remove documents that repeat benchmark items; cut long repeats from the others."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 

@@ -62,3 +62,11 @@ def test_only_contaminated_documents_go(documents, items):
     assert [row["doc_id"] for row in kept.orderBy("doc_id").collect()] == [1, 2]
     assert kept.columns[-1] == "row"
     assert drop_contaminated(documents([item]), items([]).limit(0)).count() == 1
+
+
+def test_long_matches_are_cut_from_kept_documents(documents, items):
+    item = " ".join(f"w{i}" for i in range(15))
+    before, after = "É x, " * 300, " y" * 300
+    texts = [f"{before}({item.upper()}).{after} {item}", f"{before}short item{after}", None]
+    kept = drop_contaminated(documents(texts), items([(1, item), (2, "Short item")])).orderBy("doc_id").collect()
+    assert [row["text"] for row in kept] == [f"{before}().{after} ", texts[1], None]

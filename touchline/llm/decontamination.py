@@ -9,6 +9,7 @@ case (A-Z) and consist of letters, digits and all characters outside ASCII.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -19,8 +20,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 from touchline.llm.text_arrays import WordHasher, text_bytes, text_ranges
 
 WINDOW = 13
+# Repeated passages of so many words are cut from texts that are kept. Shorter items are often everyday phrases.
+CUT_WORDS = 8
 BLOCK_WORDS = 100_000
 SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
+WORD = re.compile("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+")
 MATCH_TYPE = "n_words long, n_hit long, items array<string>, spans array<struct<first: int, last: int>>"
 MATCH_ARROW = pa.struct(
     {
@@ -228,7 +232,34 @@ def score_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame
     )
 
 
+def without_spans(text: str, spans: list[dict[str, int]]) -> str:
+    """The text without the words in some spans, given in order; all else stays, the marks around a span included."""
+    words = [found.span() for found in WORD.finditer(text)]
+    parts, place = [], 0
+    for span in spans:
+        parts.append(text[place : words[span["first"]][0]])
+        place = words[span["last"] - 1][1]
+    return "".join([*parts, text[place:]])
+
+
+def cut_spans(text: str | Column, match: str, least_words: int = CUT_WORDS) -> Column:
+    """The text without its matched spans of at least `least_words` words."""
+    text = F.col(text) if isinstance(text, str) else text
+    long = F.filter(f"{match}.spans", lambda span: span["last"] - span["first"] >= least_words)
+
+    @F.arrow_udf("string")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            pairs = zip(texts, spans)
+            yield pa.array([without_spans(a.as_py(), b.as_py()) if a.is_valid else None for a, b in pairs], pa.string())
+
+    return F.coalesce(cut(F.when(F.size(long) > 0, text), long), text)
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Remove the documents in which benchmark windows exceed the coverage limit; the others stay unchanged."""
-    row, match = F.struct("*").alias("row"), benchmark_matches(benchmark, "text").alias("match")
-    return documents.select(row, match).where(~is_contaminated("match")).select("row.*")
+    """Remove the documents in which benchmark windows exceed the coverage limit, and cut long matches from the others."""
+    # A filter on a generated column is not pushed below it, so each text is matched once.
+    match = F.explode(F.array(benchmark_matches(benchmark, "text"))).alias("match")
+    kept = documents.select(F.struct("*").alias("row"), match).where(~is_contaminated("match"))
+    cut = cut_spans("row.text", "match")
+    return kept.select(*(cut.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns))

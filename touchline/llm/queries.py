@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm import byte_bpe, dart_minhash, decontamination, html_text, importance_resampling
-from touchline.llm import language_id, quality_rules, secret_scan, sharding, url_reputation
+from touchline.llm import language_id, quality_rules, secret_scan, sharding, source_mixing, token_alignment, url_reputation
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_BYTES, ALIGNED_PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +70,16 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of all documents."""
     return language_id.identify_languages(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align a byte-level and a piece tokenizer over all documents."""
+    files = os.environ["TOKENIZER_DIR"]
+    codecs = token_alignment.read_byte_codec(f"{files}/{ALIGNED_BYTES}"), token_alignment.read_piece_codec(f"{files}/{ALIGNED_PIECES}")
+    return token_alignment.measure_documents(_table(spark, folder, "documents"), *codecs)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents so that their sources reach target shares of the words."""
+    mixed = source_mixing.mix_sources(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")

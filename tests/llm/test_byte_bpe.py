@@ -6,11 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from touchline.llm.byte_bpe import Encoder, round_trip
 from touchline.llm.queries import VOCABULARY, read_vocabulary
+from touchline.llm.text_arrays import ASCII_SPACE, WordHasher, text_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,3 +50,19 @@ def test_round_trip_digests(codec, library, odd_documents):
 
 def test_empty_table(codec, empty):
     assert round_trip(empty, codec).count() == 0
+
+
+def regular_word(length, swapped=False):
+    """A made word of two letters, by the parity of the ones in each position's number."""
+    return "".join("ab"[(bin(place).count("1") + swapped) % 2] for place in range(length))
+
+
+@pytest.mark.parametrize("length", [1024, 2048])
+def test_long_words_with_equal_hashes(codec, library, length):
+    words = [regular_word(length), regular_word(length, True), "plain", regular_word(length)]
+    encoder = Encoder(codec)
+    for texts in (words, [" ".join(words)], words[::-1]):
+        ids, ends = encoder(texts)
+        assert [part.tolist() for part in np.split(ids, ends[:-1])] == [library.encode_ordinary(text) for text in texts]
+    hashes, *_ = WordHasher(ASCII_SPACE, fold_case=False)(*text_bytes(pa.array(words)))
+    assert len({*hashes.tolist()}) == 3

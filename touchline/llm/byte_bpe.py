@@ -203,7 +203,10 @@ class BytePairCodec:
 
 
 class Encoder:
-    """Encodes texts with a codec, remembering the tokens of up to CACHED_PIECES pieces by their hash."""
+    """Encodes texts with a codec, remembering up to CACHED_PIECES pieces with their tokens.
+
+    Pieces are found by their hash and compared with the remembered ones, so pieces that share a hash do no harm.
+    """
 
     def __init__(self, codec: BytePairCodec):
         self.codec = codec
@@ -213,6 +216,7 @@ class Encoder:
     def _forget(self) -> None:
         self.known = HashIndex(1 << 20)
         self.tokens, self.first, self.count = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.codes, self.start, self.length = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _hash(self, codes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         if lengths.max() > len(self.powers):
@@ -243,6 +247,9 @@ class Encoder:
             tokens.append(np.array(self.codec.merge_long(letters[end - size : end])))
             counts.append(np.array([len(tokens[-1])]))
         self.known.add(keys[order], np.arange(len(self.count), len(self.count) + len(keys)))
+        self.codes = np.concatenate([self.codes, codes[join_ranges((np.cumsum(lengths) - lengths)[order], lengths[order])]])
+        self.length = np.concatenate([self.length, lengths[order]])
+        self.start = np.cumsum(self.length) - self.length
         self.tokens, self.count = np.concatenate(tokens).astype(np.int32), np.concatenate(counts)
         self.first = np.cumsum(self.count) - self.count
 
@@ -265,9 +272,26 @@ class Encoder:
             numbers[new] = self.known.get(keys[new])
         if not len(self.count):
             return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
-        counts = self.count[numbers]
+        counts, first, tokens = self.count[numbers], self.first[numbers], self.tokens
+        for piece in self._mistaken(numbers, last, codes, firsts, lengths):
+            part = codes[firsts[piece] : firsts[piece] + lengths[piece]].tobytes().decode("utf-32-le").encode()
+            ids = np.array(self.codec.merge_long(np.frombuffer(part, np.uint8)), np.int32)
+            counts[piece], first[piece], tokens = len(ids), len(tokens), np.concatenate([tokens, ids])
         counts[last] = 0
-        return self.tokens[join_ranges(self.first[numbers], counts)], np.cumsum(counts)[last]
+        return tokens[join_ranges(first, counts)], np.cumsum(counts)[last]
+
+    def _mistaken(self, numbers: np.ndarray, breaks: np.ndarray, codes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The pieces that differ from the remembered piece of their hash."""
+        same = self.length[numbers] == lengths
+        same[breaks] = False
+        chosen = np.flatnonzero(same)
+        sizes = lengths[chosen]
+        # For each character of the chosen pieces, how far its place in `codes` is from that in the remembered piece.
+        places = join_ranges(firsts[chosen], sizes)
+        wrong = np.flatnonzero(self.codes[places + np.repeat(self.start[numbers[chosen]] - firsts[chosen], sizes)] != codes[places])
+        same[chosen[np.searchsorted(np.cumsum(sizes), wrong, "right")]] = False
+        same[breaks] = True
+        return np.flatnonzero(~same)
 
 
 def read_codec(rank_file: str) -> BytePairCodec:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from touchline.llm.text_arrays import text_bytes
+from touchline.llm.text_arrays import text_bytes, text_ranges
 
 SEGMENT = 64
 LANES = 2048
@@ -22,6 +22,7 @@ TEXTS_PER_LANGUAGE = 600
 SAMPLE_CHARACTERS = 256
 TRAINING_STEPS = 250
 UNKNOWN = "und"
+ASCII_LETTER = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
 
 
 def sigmoid(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -180,25 +181,31 @@ def train_tagger(labelled: DataFrame, text: str = "text", label: str = "lang") -
 
 def has_letter(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether each text has a letter of any script."""
-    letters = np.concatenate([[0], np.cumsum(((data | 32) >= 97) & ((data | 32) <= 122))])
-    found = letters[offsets[1:]] > letters[offsets[:-1]]
-    for place in np.flatnonzero(~found & (np.diff(offsets) > 0)):
+    found, full = np.zeros(len(texts), bool), np.flatnonzero(np.diff(offsets))
+    if len(full):
+        found[full] = np.logical_or.reduceat(ASCII_LETTER[data], offsets[full])
+    for place in full[~found[full]]:
         found[place] = any(map(str.isalpha, texts[int(place)].as_py()))
     return found
 
 
 def language_column(tagger: ByteTagger, text: str | Column) -> Column:
-    """Language and score of a text, struct<lang string, score double>. Null texts and texts without a letter get UNKNOWN and 0."""
+    """Language and score of a text, struct<lang string, score double>. Null texts and texts without a letter get UNKNOWN and 0.
+
+    The texts of a batch are labelled in ranges of bounded size.
+    """
 
     @F.arrow_udf("lang string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*tagger.labels, UNKNOWN], object)
         for texts in batches:
             data, offsets = text_bytes(texts)
-            known = has_letter(texts, data, offsets) & bool(tagger.labels)
-            chances = tagger.pool(data, offsets) if tagger.labels else np.zeros((len(texts), 1))
-            best = np.where(known, chances.argmax(1), len(tagger.labels))
-            score = np.where(known, np.minimum(chances.max(1), 1), 0.0)
+            best, score = np.full(len(texts), len(tagger.labels)), np.zeros(len(texts))
+            for first, last in text_ranges(offsets) if tagger.labels else ():
+                part, bounds = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+                known = has_letter(texts[first:last], part, bounds)
+                chances = tagger.pool(part, bounds)
+                best[first:last][known], score[first:last][known] = chances.argmax(1)[known], np.minimum(chances.max(1), 1)[known]
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], names=["lang", "score"])
 
     return identify(text)

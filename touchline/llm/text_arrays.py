@@ -64,6 +64,9 @@ class WordHasher:
         if lengths.max() > len(self.powers):
             self.powers = np.cumprod(np.full(2 * int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64))
         letters *= self.powers[np.arange(len(letters)) - np.repeat(firsts, lengths)]
+        # Without this step the sum is a polynomial, and long words of a regular build can share its value.
+        letters ^= letters >> np.uint64(32)
+        letters *= np.uint64(0xD6E8FEB86659FD93)
         return scramble(np.add.reduceat(letters, firsts)), starts, bounds
 
 

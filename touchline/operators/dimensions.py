@@ -150,10 +150,13 @@ def match_dim(first_documents: DataFrame) -> DataFrame:
     return MATCH_RULES.valid(match_candidates(first_documents))
 
 
+def match_violations(first_documents: DataFrame) -> DataFrame:
+    return MATCH_RULES.violations(match_candidates(first_documents), F.col("id").cast("string"), F.col("id"))
+
+
 def dimension_violations(first_documents: DataFrame) -> DataFrame:
     teams = TEAM_RULES.violations(team_candidates(first_documents), F.col("id").cast("string"), F.col("match_id"))
     players = PLAYER_RULES.violations(
         player_candidates(first_documents), F.col("id").cast("string"), F.col("match_id")
     )
-    matches = MATCH_RULES.violations(match_candidates(first_documents), F.col("id").cast("string"), F.col("id"))
-    return teams.unionByName(players).unionByName(matches)
+    return teams.unionByName(players).unionByName(match_violations(first_documents))

@@ -37,7 +37,15 @@ FROM sides GROUP BY competition, team_id
 """
 
 
-def _versions(observations: DataFrame, attributes: list[str]) -> DataFrame:
+# The attributes whose changes start a new version.
+TRACKED = {
+    "team_history": ["name", "short_name", "acronym"],
+    "player_history": ["first_name", "last_name", "short_name", "birthday", "gender"],
+}
+
+
+def join_versions(observations: DataFrame, attributes: list[str]) -> DataFrame:
+    """Versions (id, attributes, valid_from, valid_to) from observations (id, match_id, kickoff, attributes)."""
     order = Window.partitionBy("id").orderBy("kickoff", "match_id")
     state = F.struct(*[F.col(a) for a in attributes])
     previous = F.lag(state).over(order)
@@ -60,27 +68,36 @@ def _with_kickoff(first_documents: DataFrame) -> DataFrame:
     )
 
 
-def team_history(first_documents: DataFrame) -> DataFrame:
-    """Team versions: a new row whenever name, short name or acronym changes between matches."""
-    observations = (
+def team_observations(first_documents: DataFrame) -> DataFrame:
+    """What each match's document says about its two teams."""
+    return (
         _with_kickoff(first_documents)
         .select(F.col("id").alias("match_id"), "kickoff", F.inline(F.array("home_team", "away_team")))
         .where(F.col("id").isNotNull())
+        .select("id", "match_id", "kickoff", *TRACKED["team_history"])
     )
-    return _versions(observations, ["name", "short_name", "acronym"])
 
 
-def player_history(first_documents: DataFrame) -> DataFrame:
-    """Player versions: a new row whenever names, birthday text or gender change between matches."""
+def team_history(first_documents: DataFrame) -> DataFrame:
+    """Team versions: a new row whenever name, short name or acronym changes between matches."""
+    return join_versions(team_observations(first_documents), TRACKED["team_history"])
+
+
+def player_observations(first_documents: DataFrame) -> DataFrame:
+    """What each match's roster says about its players, repeats once."""
     docs = _with_kickoff(first_documents)
-    observations = (
+    return (
         roster_entries(docs, distinct=True)
         .join(docs.select(F.col("id").alias("match_id"), "kickoff"), "match_id")
         .where(F.col("id").isNotNull())
-        .select("id", "match_id", "kickoff", "first_name", "last_name", "short_name", "birthday", "gender")
+        .select("id", "match_id", "kickoff", *TRACKED["player_history"])
         .distinct()
     )
-    return _versions(observations, ["first_name", "last_name", "short_name", "birthday", "gender"])
+
+
+def player_history(first_documents: DataFrame) -> DataFrame:
+    """Player versions: a new row whenever names, birthday text or gender change between matches."""
+    return join_versions(player_observations(first_documents), TRACKED["player_history"])
 
 
 def _side(score_for: Column, score_against: Column, team: Column, competition: Column) -> Column:

@@ -23,9 +23,9 @@ from touchline.operators import (
     quality,
     spread,
 )
-from touchline.plans import load, reports
+from touchline.plans import histories, load, reports
 from touchline.session import new_work_dir
-from touchline.sources import documents, feed, tables
+from touchline.sources import documents, feed, tables, text_files
 
 
 class Inputs:
@@ -102,6 +102,25 @@ def reject_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rejects
 
 
+def read_metadata_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per readable metadata file under ``folder``; the paths of the others are stored in a new work folder."""
+    found, rejects = documents.read_metadata_files(spark, folder)
+    rejects.write.parquet(f"{new_work_dir(spark, 'metadata_rejects')}/files")
+    return documents.metadata_overview(found)
+
+
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per good line of the feed files under ``folder``.
+
+    The bad lines, with file, position and reason, and their number per file are stored in a new work folder.
+    """
+    frames, rejects = text_files.read_feed_files(spark, folder)
+    work = new_work_dir(spark, "feed_file_rejects")
+    rejects.write.parquet(f"{work}/lines")
+    feed.rejects_per_file(spark.read.parquet(f"{work}/lines")).write.parquet(f"{work}/per_file")
+    return frames
+
+
 def tracking_observations(spark: SparkSession, folder: str) -> DataFrame:
     return feed.tracking_observations(Inputs(spark, folder).frames)
 
@@ -374,11 +393,13 @@ def metadata_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.team_history(Inputs(spark, folder).first_documents)
+    """The team history, merged day by day into a new work folder as documents were delivered."""
+    return histories.merge_by_delivery_day(Inputs(spark, folder).documents, new_work_dir(spark, "histories"), "team_history")
 
 
 def player_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.player_history(Inputs(spark, folder).first_documents)
+    """The player history, merged day by day into a new work folder as documents were delivered."""
+    return histories.merge_by_delivery_day(Inputs(spark, folder).documents, new_work_dir(spark, "histories"), "player_history")
 
 
 def standings(spark: SparkSession, folder: str) -> DataFrame:

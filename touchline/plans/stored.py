@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.session import new_work_dir
+
 
 def read_if_stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame | None:
     """The table at ``path``, or None when nothing was stored there yet. Any other error is raised."""
@@ -27,15 +29,29 @@ def _parts(matches: DataFrame) -> DataFrame:
     return matches.select("match_id", F.explode(F.array_union(endings, beginnings)).alias("part"))
 
 
-def rows_that_could_clash(stored: DataFrame, matches: DataFrame) -> DataFrame:
-    """Stored fact rows that could have the id of a row of one of ``matches``.
+def matches_that_could_clash(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Those match ids of ``old`` whose fact rows could have the id of a row of a match in ``new``.
 
     Fact ids hash values joined without a separator, so rows of two matches can share an id, but only where the
-    digits of one match id begin or end with those of the other. Only the partitions of such matches are read.
+    digits of one match id begin or end with those of the other.
     """
-    new = matches.select("match_id").where(F.col("match_id").isNotNull()).distinct()
-    old = stored.select("match_id").distinct()
     inside_new = old.join(_parts(new).select(F.col("part").cast("long").alias("match_id")), "match_id", "left_semi")
     around_new = _parts(old).join(new.select(F.col("match_id").cast("string").alias("part")), "part", "left_semi")
-    related = inside_new.union(around_new.select("match_id")).distinct()
+    return inside_new.union(around_new.select("match_id")).distinct()
+
+
+def rows_that_could_clash(stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """Stored fact rows that could have the id of a row of one of ``matches``; only those matches' partitions are read."""
+    new = matches.select("match_id").where(F.col("match_id").isNotNull()).distinct()
+    related = matches_that_could_clash(stored.select("match_id").distinct(), new)
     return stored.join(related, "match_id", "left_semi")
+
+
+def settled(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a new folder of the shared work folder and read them back.
+
+    Later steps then start from a plain table: its size is known, and nothing before it is planned or run again.
+    """
+    path = f"{new_work_dir(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions.clock import CLOCK_PATTERN, clock_to_minutes, clock_to_seconds
 from touchline.schemas import DOCUMENT_CONTENT_COLUMNS, MATCH_DOCUMENT
 
+LAST_DOCUMENT = -7046029254386353131
 DOCUMENT_COLUMNS = ["source_file", "received_at", *DOCUMENT_CONTENT_COLUMNS]
 
 # SQL form of ``first_match_documents``: a WITH-clause entry over ``match_documents``.
@@ -25,26 +27,49 @@ first_match_documents AS (
 )"""
 
 
-def read_metadata_files(spark: SparkSession, folder: str, pattern: str = "*_metadata.json") -> DataFrame:
-    """Read whole-file JSON metadata documents under ``folder`` with the fixed schema.
+def read_metadata_files(spark: SparkSession, folder: str, pattern: str = "*_metadata.json") -> tuple[DataFrame, DataFrame]:
+    """Read metadata documents from files under ``folder``, one JSON object each: (documents, rejects).
 
-    ``source_file`` is the file path and ``received_at`` its modification time.
+    A file counts only if it is exactly one strict JSON object. Every other file is rejected whole, with its path and
+    the reason ``blank`` or ``malformed``; Spark does not list files of zero bytes. ``source_file`` is the file path and ``received_at`` its modification time.
+
+    As with feed lines, the text is read as a list with a known second document after it. A cut-off text, a second
+    object or a bare value then gives another list or none.
     """
-    return (
-        spark.read.schema(MATCH_DOCUMENT)
-        .option("multiLine", True)
-        .option("allowSingleQuotes", False)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .json(folder)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            *DOCUMENT_CONTENT_COLUMNS,
-        )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern).load(folder)
+    files = files.select(F.col("path").alias("source_file"), F.col("modificationTime").alias("received_at"), F.col("content").cast("string").alias("value"))
+    listed = F.concat(F.lit("["), F.col("value"), F.lit(f',{{"id":{LAST_DOCUMENT}}}]'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = files.withColumn("found", F.from_json(listed, T.ArrayType(MATCH_DOCUMENT), options))
+    whole = F.coalesce((F.size("found") == 2) & (F.get("found", 1)["id"] == LAST_DOCUMENT), F.lit(False))
+    parsed = parsed.withColumn("d", F.when(whole, F.get("found", 0)))
+    reason = F.when(F.col("value").rlike(r"^\s*$"), "blank").otherwise("malformed").alias("reason")
+    rejects = parsed.where(F.col("d").isNull()).select("source_file", "received_at", reason)
+    return parsed.where(F.col("d").isNotNull()).select("source_file", "received_at", "d.*"), rejects
+
+
+def metadata_overview(match_documents: DataFrame) -> DataFrame:
+    """One flat row per document: names, team ids, score and the number of roster entries."""
+    return match_documents.select(
+        F.col("id").alias("match_id"),
+        "date_time",
+        F.col("stadium.name").alias("stadium"),
+        F.col("competition_edition.name").alias("competition"),
+        F.col("competition_round.name").alias("round"),
+        F.col("home_team.id").alias("home_team_id"),
+        F.col("away_team.id").alias("away_team_id"),
+        "home_team_score",
+        "away_team_score",
+        F.coalesce(F.size("players"), F.lit(0)).alias("players"),
     )
 
 
+def latest_match_documents(documents: DataFrame) -> DataFrame:
+    """The last delivery of each match id: latest ``received_at``, then highest ``source_file``."""
+    whole = F.struct(*[F.col(c) for c in DOCUMENT_COLUMNS])
+    return documents.groupBy("id").agg(F.max_by(whole, F.struct("received_at", "source_file")).alias("d")).select("d.*")
+
+
 def first_match_documents(documents: DataFrame) -> DataFrame:
     """The first delivery of each match id: earliest ``received_at``, then ``source_file``."""
     whole = F.struct(*[F.col(c) for c in DOCUMENT_COLUMNS])

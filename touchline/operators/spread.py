@@ -92,7 +92,12 @@ def _spread(centroids: DataFrame, keys: list[str], weighted: bool, width: int) -
 
 def spread_by_match(spatial: DataFrame, count_once: bool = False, width: int = SPREAD_WIDTH) -> DataFrame:
     """Spread per match and bucket holding at least one non-ball row (null if under two points)."""
-    return _spread(object_centroids(spatial, width), ["match_id", "bucket"], not count_once, width)
+    return spread_of_centroids(object_centroids(spatial, width), count_once, width)
+
+
+def spread_of_centroids(centroids: DataFrame, count_once: bool = False, width: int = SPREAD_WIDTH) -> DataFrame:
+    """Spread per match and bucket of given object centroids."""
+    return _spread(centroids, ["match_id", "bucket"], not count_once, width)
 
 
 def spread_by_team(spatial: DataFrame, roster: DataFrame, width: int = SPREAD_WIDTH) -> DataFrame:

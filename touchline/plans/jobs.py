@@ -23,7 +23,7 @@ from touchline.operators import (
     quality,
     spread,
 )
-from touchline.plans import histories, load, reports
+from touchline.plans import histories, load, refresh, reports
 from touchline.session import new_work_dir
 from touchline.sources import documents, feed, tables, text_files
 
@@ -246,6 +246,11 @@ def intensity_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.read_report_csv(spark, path, "intense_class string, actions bigint")
 
 
+def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The intensity and spread reports, refreshed hour by hour in a new work folder as the feed arrived."""
+    return refresh.refresh_by_hour(tables.read_table(spark, folder, tables.FEED_LINES), new_work_dir(spark, "refresh_reports"))
+
+
 def object_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return spread.object_centroids(Inputs(spark, folder).spatial)
 

@@ -11,6 +11,7 @@ from touchline.llm.dart_minhash import (
     keep_first_of_class,
     link_candidates,
     near_duplicate_classes,
+    parity_sketches,
     share_rare_runs,
 )
 from touchline.llm.text_arrays import scramble
@@ -116,3 +117,12 @@ def test_rare_runs_bring_similar_sets_together(spark):
     assert len(alike) >= 10
     assert alike <= together
     assert len(together) < 0.1 * len(sets) ** 2 / 2
+
+
+def test_sketches_bound_the_difference():
+    draw = np.random.default_rng(8)
+    sets = [np.unique(draw.integers(0, 300 * (1 + number % 5), size)).astype(np.uint64) for number, size in enumerate(draw.integers(0, 400, 60))]
+    sketches = parity_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(one) for one in sets])]))
+    for one, a in zip(sets, sketches):
+        for two, b in zip(sets, sketches):
+            assert np.bitwise_count(a ^ b).sum() <= len({*one.tolist()} ^ {*two.tolist()})

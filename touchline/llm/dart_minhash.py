@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from touchline.llm.storage import stored
 from touchline.llm.text_arrays import ASCII_SPACE, WordHasher, join_ranges, scramble, text_bytes, text_ranges
@@ -32,6 +32,7 @@ BANDS = 32
 BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
 PIVOT_GROWTH = 16
+SKETCH_WORDS = 16
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -112,19 +113,41 @@ def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(np.cumsum(counts).astype(np.int32), np.concatenate(keys))
 
 
-@F.arrow_udf(ArrayType(LongType()))
+def parity_sketches(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """SKETCH_WORDS * 64 bits for each set: whether an odd number of its elements has that bit.
+
+    Two sketches differ in at most as many bits as their sets differ in elements, whatever the sets have in common.
+    """
+    out = np.zeros((len(bounds) - 1, SKETCH_WORDS), np.uint64)
+    places = scramble(keys ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(64 * SKETCH_WORDS)
+    owners = np.repeat(np.arange(len(out)), np.diff(bounds))
+    np.bitwise_xor.at(out, (owners, (places >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (places & np.uint64(63)))
+    return out
+
+
+@F.arrow_udf(StructType([StructField(name, ArrayType(LongType())) for name in ("runs", "sketch")]))
 def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The hashes of a text's runs of words, each once."""
+    """The hashes of a text's runs of words, each once, and their parity sketch."""
     hasher = WordHasher(ASCII_SPACE, fold_case=False)
     for texts in batches:
         data, offsets = text_bytes(texts)
-        keys, ends = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
+        keys, ends, sketches = [np.empty(0, np.int64)], [np.zeros(1, np.int64)], [np.empty(0, np.int64)]
         for first, last in text_ranges(offsets):
             words, _, bounds = hasher(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             elements, bounds = shingles(words, bounds)
             keys.append(elements.view(np.int64))
             ends.append(bounds[1:] + ends[-1][-1])
-        yield pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(keys))
+            sketches.append(parity_sketches(elements, bounds).view(np.int64).ravel())
+        runs = pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(keys))
+        places = np.arange(len(texts) + 1, dtype=np.int32) * SKETCH_WORDS
+        yield pa.StructArray.from_arrays([runs, pa.ListArray.from_arrays(places, np.concatenate(sketches))], ["runs", "sketch"])
+
+
+def could_be_similar(size: str, sketch: str, other_size: str, other_sketch: str, least: float = SIMILARITY) -> Column:
+    """False only for sets that differ in too many elements for a Jaccard similarity of at least `least`."""
+    bits = sum(F.bit_count(F.get(sketch, F.lit(word)).bitwiseXOR(F.get(other_sketch, F.lit(word)))) for word in range(SKETCH_WORDS))
+    most = (F.col(size) + F.col(other_size)) * ((1 - least) / (1 + least)) + 1e-6
+    return (F.abs(F.col(size) - F.col(other_size)) <= most) & (bits <= most)
 
 
 def candidate_pairs(keys: DataFrame, ends: DataFrame) -> DataFrame:
@@ -135,15 +158,15 @@ def candidate_pairs(keys: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def run_sets(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The set of word runs of each document in a pair: id and runs."""
+    """The set of word runs of each document in a pair: id, runs, their number `size` and parity sketch."""
     wanted = pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("merge"), "id", "left_semi")
-    return texts.select("id", shingle_set("text").alias("runs"))
+    return texts.select("id", shingle_set("text").alias("set")).select("id", "set.*", F.size("set.runs").alias("size"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Those pairs whose sets of word runs have a Jaccard similarity of at least `least`, computed exactly."""
-    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("runs").alias("others")), "pivot")
+    both = pairs.join(sets.select("id", "runs"), "id").join(sets.select(F.col("id").alias("pivot"), F.col("runs").alias("others")), "pivot")
     common = F.size(F.array_intersect("runs", "others"))
     return both.where(common >= least * (F.size("runs") + F.size("others") - common)).select(pairs.columns)
 
@@ -200,7 +223,8 @@ def link_candidates(bands: DataFrame, documents: DataFrame) -> DataFrame:
     The first and the last document of a band are compared with all others in it, which joins most groups. Where a
     band is left with several groups, its members are dealt anew by their rare runs. Among those that share one, further
     pivots are compared with the members of other groups, PIVOT_GROWTH times as many in each round, until every leading
-    member was a pivot or one group is left. So no link between groups is lost.
+    member was a pivot or one group is left. Pairs whose sketches show that they differ too much are left out within the
+    join. So no link between groups is lost.
     """
     keys = bands.select("id", F.explode("bands").alias("band"))
     ends = keys.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("members"))
@@ -211,13 +235,16 @@ def link_candidates(bands: DataFrame, documents: DataFrame) -> DataFrame:
     groups = group_linked(links)
     inner = keys.join(ends.where("members > 3").hint("merge"), "band").where("id != first AND id != last")
     rest = in_split_bands(inner.select("band", "id", F.lit(True).alias("leads")), groups)
+    marks = sets.select("id", "size", "sketch")
     rest, pivots_each = in_split_bands(share_rare_runs(rest.select("id"), sets), groups), PIVOT_GROWTH
     while not rest.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(pivots_each)), F.lit(pivots_each))
         pivots = rest.where("leads").groupBy("band", slot).agg(F.min(F.struct("id", "root")).alias("one"))
-        pivots = stored(pivots.select("band", F.col("one.id").alias("pivot"), F.col("one.root").alias("other")), "near-duplicates")
+        pivots = pivots.select("band", F.col("one.id").alias("pivot"), F.col("one.root").alias("other"))
+        pivots = stored(pivots.join(marks.toDF("pivot", "pivot_size", "pivot_sketch"), "pivot"), "near-duplicates")
         ends = F.array_sort(F.array(F.struct("id", "root"), F.struct(F.col("pivot").alias("id"), F.col("other").alias("root"))))
-        pairs = rest.join(pivots, "band").where("root != other").select(ends.alias("ends")).distinct()
+        near = could_be_similar("size", "sketch", "pivot_size", "pivot_sketch")
+        pairs = rest.join(marks, "id").join(pivots, "band").where((F.col("root") != F.col("other")) & near).select(ends.alias("ends")).distinct()
         pairs = pairs.selectExpr("ends[0].id AS id", "ends[1].id AS pivot", "ends[0].root AS root", "ends[1].root AS other")
         links = similar_pairs(stored(pairs, "near-duplicates"), sets)
         groups = merge_groups(groups, stored(links.selectExpr("root AS id", "other AS pivot").distinct(), "near-duplicates"))

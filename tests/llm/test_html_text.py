@@ -1,8 +1,11 @@
 import html
 import random
 import re
+import time
 from itertools import product
 
+import pytest
+
 from touchline.llm.html_text import extract_main_text, main_text, minimum_cut, split_blocks, train_classifier
 
 # Made-up pages with the parts that a reader would skip.
@@ -73,3 +76,33 @@ def test_long_page_is_handled_whole():
     page = "<article>" + "".join(f"<p>Paragraph {i}.</p>" for i in range(20000)) + "</article>"
     assert len(split_blocks(page)) == 20000
     assert main_text(page, train_classifier([PAGE])).count("\n") == 19999
+
+
+@pytest.mark.parametrize("names", ["layout has-sidebar", "page no-sidebar", "post share-enabled", "site-header-fixed content", "widget"])
+def test_wrappers_with_misleading_names_keep_the_article(names):
+    page = PAGE.replace("<body>", f'<body><div class="{names}">').replace("<aside>", "</div><aside>")
+    assert main_text(page, train_classifier([PAGE])) == main_text(PAGE, train_classifier([PAGE]))
+
+
+def test_articles_in_side_parts_stay_out():
+    extra = '<div class="comments"><article><p>Me too!</p></article></div><nav><article>Teaser</article></nav></article>'
+    page = PAGE.replace("</article>", extra)
+    assert main_text(page, train_classifier([PAGE])) == main_text(PAGE, train_classifier([PAGE]))
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a \"", "<a '>' ", "<!x ", "<", "<a href=\"x'> ", "<p>'\"", "<?"])
+def test_broken_markup_takes_linear_time(part):
+    start = time.process_time()
+    split_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
+def test_unclosed_quote_does_not_swallow_the_page():
+    assert [block.text for block in split_blocks('<p>One.</p><a href="x>link</a><p>Two.</p>')] == ["One.", "link", "Two."]
+
+
+def test_empty_table_and_clashing_columns(spark, odd_dir):
+    pages = spark.read.parquet(f"{odd_dir}/pages.parquet").limit(20).persist()
+    assert extract_main_text(pages.limit(0)).collect() == []
+    more = pages.selectExpr("*", "1 AS text", "2 AS order", "3 AS row", "4 AS n_chars")
+    assert sorted(map(tuple, extract_main_text(more).collect())) == sorted(map(tuple, extract_main_text(pages).collect()))

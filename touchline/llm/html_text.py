@@ -20,12 +20,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 TRAINING_PAGES = 400
-TRAINING_CHARACTERS = 50_000
 NEIGHBOUR, CONTAINER = 0.8, 0.4
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
+# A tag that never closes reaches to the end of the page, and a quote without a partner is a plain character. So every
+# `<` before a letter starts a tag, and no part of a page is searched again and again.
+TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>\"']++|\"(?![^\"]*+\")|'(?![^']*+'))*+)(?:>|\Z)",
+    re.S,
+)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements whose text is never shown as text of the page.
 HIDDEN = {"script", "style", "template", "noscript", "title", "textarea", "select", "svg", "iframe", "object", "button"}
@@ -35,6 +41,7 @@ SCRIPT_MARK = re.compile(r"<!--(?!-*>)|-->|<(/?)script(?=[\s/>])", re.I)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CONTENT_TAGS = {"article", "main"}
+CONTENT_TAG = re.compile(r"<(?:article|main)[\s/>]", re.I)
 SIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 # Words in class, id or role that mark a part of a page.
 SIDE_NAMES = re.compile(
@@ -43,6 +50,8 @@ SIDE_NAMES = re.compile(
     r"|related|recommended|widget|pagination|pager|search|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+# Names that say how a page or wrapper looks, such as `has-sidebar`; they mark no part.
+LOOKS = re.compile(r"(?<!\S)(?:(?:has|no|with|without|is|hide|show)-\S*|\S*-(?:enabled|disabled|fixed|sticky|layout))(?!\S)", re.I)
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main|body)(?:$|[\s_-])", re.I)
 
 
@@ -56,14 +65,21 @@ class Block:
     container: int
 
 
-def _mark(tag: str, attributes: str, inside: int) -> int:
-    """The mark of an element: its own, or that of the element around it. Side parts hold no content."""
-    if inside < 0 or tag in SIDE_TAGS or tag == "header" and inside == 0:
-        return -1
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)) if attributes else ""
-    if names and tag not in ("html", "body", *CONTENT_TAGS) and SIDE_NAMES.search(names):
+def _mark(tag: str, attributes: str, inside: int, ahead: bool) -> int:
+    """The mark of an element: 1 for content, -1 for a side part by its names, -2 by its tag, else that around it.
+
+    Side parts hold no content, but names can mislead: the first article or main element of a page is content unless
+    its own names or an element such as `nav` around it say otherwise. While it lies `ahead`, names mark no content.
+    """
+    if inside == -2 or tag in SIDE_TAGS or tag == "header" and inside == 0:
+        return -2
+    names = LOOKS.sub(" ", " ".join("".join(found) for found in NAMES.findall(attributes))) if attributes else ""
+    side = bool(names and SIDE_NAMES.search(names))
+    if tag in CONTENT_TAGS and (inside >= 0 or ahead and not side):
+        return 1
+    if inside < 0 or side and tag not in ("html", "body"):
         return -1
-    return 1 if inside or tag in CONTENT_TAGS or names and CONTENT_NAMES.search(names) and tag != "body" else 0
+    return 1 if inside or not ahead and names and CONTENT_NAMES.search(names) and tag != "body" else 0
 
 
 def _raw_end(page: str, tag: str, start: int) -> int:
@@ -111,11 +127,11 @@ def split_blocks(page: str) -> list[Block]:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, min(links, len(text)), stack[-1][1], stack[-1][2]))
+            blocks.append(Block(text, min(links, len(text)), max(stack[-1][1], -1), stack[-1][2]))
         parts.clear()
         links = 0
 
-    hidden = ""
+    hidden, ahead = "", bool(CONTENT_TAG.search(page))
     for found in _tags(page):
         tag = (found[2] or "").lower()
         if hidden and not (found[1] and tag == hidden):
@@ -148,7 +164,9 @@ def split_blocks(page: str) -> list[Block]:
                     stack.pop()
             count += tag not in INLINE and tag not in ("p", "li")
             container = count if tag not in INLINE and tag not in ("p", "li") else stack[-1][2]
-            stack.append((tag, _mark(tag, found[3], stack[-1][1]), container))
+            mark = _mark(tag, found[3], stack[-1][1], ahead)
+            ahead = ahead and not (tag in CONTENT_TAGS and mark == 1)
+            stack.append((tag, mark, container))
     if not hidden:
         parts.append(page[place:])
     close()
@@ -161,19 +179,28 @@ def features(block: Block) -> list[float]:
     return [float(block.mark == 1), float(block.mark == -1), min(1.0, len(block.text) / 400), block.links / len(block.text), min(2.0, ends), 1.0]
 
 
+def marked_features(page: str) -> list[list[float]]:
+    """The features of the marked blocks of a page, rounded, so that many blocks share theirs."""
+    return [[round(value, 2) for value in features(block)] for block in split_blocks(page) if block.mark]
+
+
 def train_classifier(pages: list[str]) -> np.ndarray:
-    """Logistic regression on the marked blocks of some pages; positive scores mean content.
+    """Fit the classifier to the marked blocks of some pages."""
+    rows = [row for page in pages for row in marked_features(page)]
+    return fit_classifier(np.array(rows or np.empty((0, 6))), np.ones(len(rows)))
+
+
+def fit_classifier(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Logistic regression on features of marked blocks, each row counted so often; positive scores mean content.
 
     Two further examples, a content mark and a side mark alone, define the classifier where no page is marked.
     """
-    blocks = [block for page in pages for block in split_blocks(page) if block.mark]
-    rows = np.array([features(block) for block in blocks] or np.empty((0, 6)))
     hidden = rows.copy()
     hidden[:, :2] = 0
     x = np.concatenate([rows, hidden, [[1, 0, 0, 0, 0, 1], [0, 1, 0, 0, 0, 1]]])
-    marks = [block.mark == 1 for block in blocks]
-    y = np.array([*marks, *marks, True, False], float)
-    share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
+    y = np.concatenate([rows[:, 0], rows[:, 0], [1, 0]])
+    number = np.concatenate([counts, counts, [1, 1]])
+    share = number * np.where(y == 1, 0.5 / (number @ y), 0.5 / (number @ (1 - y)))
     weights = np.zeros(6)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-x @ weights))
@@ -267,12 +294,20 @@ def main_text_column(weights: np.ndarray, page: str | Column) -> Column:
     return extract(page)
 
 
+@F.arrow_udf(ArrayType(ArrayType(DoubleType())))
+def page_features(pages: pa.Array) -> pa.Array:
+    return pa.array([marked_features(page.as_py() or "") for page in pages], pa.list_(pa.list_(pa.float64())))
+
+
 def extract_main_text(pages: DataFrame, most: int = TRAINING_PAGES) -> DataFrame:
     """Per page: page_id, url, main text and its length in characters.
 
-    The classifier is trained on at most `most` pages of up to TRAINING_CHARACTERS, chosen by a hash.
+    The classifier is trained on at most `most` different pages, chosen by a hash and read whole.
     """
-    sample = pages.where(F.length("html") <= TRAINING_CHARACTERS).select("html", F.xxhash64("html").alias("order"))
-    weights = train_classifier([row["html"] for row in sample.orderBy("order", "html").limit(most).collect()])
+    hashed = pages.where("html IS NOT NULL").select("html", F.xxhash64("html").alias("order"))
+    chosen = hashed.select("order").distinct().orderBy("order").limit(most)
+    sample = hashed.join(F.broadcast(chosen), "order").dropDuplicates(["order"])
+    blocks = sample.select(F.explode(page_features("html")).alias("row")).groupBy("row").count().orderBy("row").toArrow().to_pydict()
+    weights = fit_classifier(np.array(blocks["row"] or np.empty((0, 6))), np.array(blocks["count"], float))
     found = pages.select("page_id", "url", main_text_column(weights, "html").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -27,8 +27,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from touchline.llm.text_arrays import HashIndex, join_ranges, text_bytes, text_ranges
 
-CACHED_PIECES = 500_000
-ENCODED_BYTES = 1 << 19
+CACHED_PIECES = 200_000
+ENCODED_BYTES = 1 << 18
 DECODED_IDS = 1 << 18
 BATCH_PIECE_BYTES = 64
 NO_PAIR = np.int64(2**62)

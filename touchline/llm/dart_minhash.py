@@ -33,6 +33,7 @@ BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
 PIVOT_GROWTH = 16
 SKETCH_WORDS = 16
+DART_BYTES = 1024
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +100,8 @@ def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         data, offsets = text_bytes(texts)
         keys, counts = [np.empty(0, np.int64)], np.zeros(len(texts) + 1, np.int64)
-        for first, last in text_ranges(offsets):
+        # A short text needs as many darts as one of DART_BYTES.
+        for first, last in text_ranges(offsets + DART_BYTES * np.arange(len(offsets))):
             words, _, bounds = hasher(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             elements, bounds = shingles(words, bounds)
             signature = dart_signatures(elements, np.ones(len(elements)), bounds)

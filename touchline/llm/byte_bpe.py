@@ -29,7 +29,7 @@ from touchline.llm.text_arrays import HashIndex, join_ranges, text_bytes, text_r
 
 CACHED_PIECES = 200_000
 ENCODED_BYTES = 1 << 18
-DECODED_IDS = 1 << 18
+DECODED_IDS = 1 << 16
 BATCH_PIECE_BYTES = 64
 NO_PAIR = np.int64(2**62)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]

@@ -126,6 +126,15 @@ def holder_teams(roster: DataFrame) -> DataFrame:
     )
 
 
+def rostered_positions(spatial: DataFrame, roster: DataFrame) -> DataFrame:
+    """Located positions of the objects on exactly one team's roster of the match, with that team."""
+    teams = holder_teams(roster).where(F.col("team_id").isNotNull()).withColumnRenamed("holder", "trackable_object")
+    located = spatial.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return located.select("match_id", "trackable_object", "period", "timestamp", "x", "y").join(
+        teams, ["match_id", "trackable_object"]
+    )
+
+
 def _after_previous_team_spell(with_team: DataFrame) -> DataFrame:
     """Spells with a team, each beside team and holder of the team spell before it in its period."""
     team_spells = with_team.where(F.col("team_id").isNotNull()).withColumn(

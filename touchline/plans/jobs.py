@@ -16,11 +16,13 @@ from touchline.operators import (
     constraints,
     dimensions,
     facts,
+    formations,
     history,
     intensity,
     movement,
     possession,
     quality,
+    space,
     spread,
 )
 from touchline.plans import histories, load, refresh, reports
@@ -85,6 +87,12 @@ class Inputs:
     def star(self) -> load.StarInputs:
         return load.StarInputs.of(self.feed, self.documents)
 
+    def stored_star(self) -> load.StarInputs:
+        """The same over observations written to a new work folder, so reports that use them often parse the feed once."""
+        path = f"{new_work_dir(self.spark, 'observations')}/rows"
+        feed.frame_observations(self.frames).write.parquet(path)
+        return load.StarInputs.of_observations(self.spark.read.parquet(path), self.documents)
+
 
 # Ingest -----------------------------------------------------------------
 
@@ -321,6 +329,19 @@ def holder_pressure(spark: SparkSession, folder: str) -> DataFrame:
     return possession.holder_pressure(inputs.frames, inputs.roster)
 
 
+# Team shape and space ----------------------------------------------------
+
+
+def formation_roles(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return formations.formation_roles(inputs.spatial, inputs.roster)
+
+
+def controlled_area(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return space.controlled_area(inputs.spatial, inputs.roster)
+
+
 # Movement and coverage ---------------------------------------------------
 
 
@@ -417,28 +438,35 @@ def seconds_played_season(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_season_report(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs(spark, folder)
+    star = Inputs(spark, folder).stored_star()
     return reports.team_season_report(
-        inputs.first_documents,
-        possession.possession_share(inputs.possession),
-        player_match_report(spark, folder),
-        spread.spread_by_team(inputs.spatial, inputs.roster),
+        star.first_documents,
+        possession.possession_share(star.builder("possession_fact")),
+        _player_matches(star),
+        spread.spread_by_team(star.builder("spatial_fact"), documents.roster_objects(star.first_documents)),
     )
 
 
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs(spark, folder)
+    star = Inputs(spark, folder).stored_star()
     return reports.match_summary(
-        inputs.first_documents,
-        inputs.match_end,
-        intensity.intensity_by_match(inputs.spatial),
-        possession.possession_share(inputs.possession),
+        star.first_documents,
+        feed.match_end_time(star.observations),
+        intensity.intensity_by_match(star.builder("spatial_fact")),
+        possession.possession_share(star.builder("possession_fact")),
     )
 
 
+def _player_matches(star: load.StarInputs) -> DataFrame:
+    spatial = star.builder("spatial_fact")
+    performance = star.builder("player_performance_fact")
+    return reports.player_match_report(performance, star.player_info, spatial, movement.distance_covered(spatial))
+
+
 def player_match_report(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs(spark, folder)
-    spatial = inputs.spatial
-    return reports.player_match_report(
-        inputs.performance, inputs.player_info, spatial, movement.distance_covered(spatial)
-    )
+    return _player_matches(Inputs(spark, folder).stored_star())
+
+
+def player_workload(spark: SparkSession, folder: str) -> DataFrame:
+    star = Inputs(spark, folder).stored_star()
+    return reports.player_workload(_player_matches(star), dimensions.match_candidates(star.first_documents))

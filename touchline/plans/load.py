@@ -119,7 +119,10 @@ class StarInputs:
 
     @classmethod
     def of(cls, feed_lines: DataFrame, match_documents: DataFrame) -> "StarInputs":
-        observations = feed.frame_observations(feed.good_frames(feed_lines))
+        return cls.of_observations(feed.frame_observations(feed.good_frames(feed_lines)), match_documents)
+
+    @classmethod
+    def of_observations(cls, observations: DataFrame, match_documents: DataFrame) -> "StarInputs":
         first = documents.first_match_documents(match_documents)
         info = documents.player_info(first, feed.match_end_time(observations))
         return cls(observations, first, info, facts.possession_candidates(observations, info))

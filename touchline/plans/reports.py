@@ -91,6 +91,34 @@ def player_match_report(
     )
 
 
+def player_workload(players: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each player's time and distance over the 7 and 28 days up to each of their matches, that match included.
+
+    ``players`` is the player match report; ``matches`` gives the local kickoff (``date_played``) per match ``id``.
+    Matches without a kickoff are left out. ``load_ratio`` compares the last week with the mean week of the last four.
+    """
+    kickoffs = matches.where(F.col("date_played").isNotNull()).select(
+        F.col("id").alias("match_id"), F.col("date_played").alias("kickoff")
+    )
+    loads = (
+        players.where(F.col("player_id").isNotNull())
+        .groupBy("match_id", "player_id")
+        .agg(F.sum("seconds_played").cast("long").alias("seconds"), F.sum("distance").alias("distance"))
+        .join(kickoffs, "match_id")
+    )
+
+    def recent(value: str, days: int) -> Column:
+        # A match exactly so many days earlier no longer counts.
+        frame = f"RANGE BETWEEN INTERVAL '{days - 1} 23:59:59.999999' DAY TO SECOND PRECEDING AND CURRENT ROW"
+        return F.expr(f"sum({value}) OVER (PARTITION BY player_id ORDER BY kickoff {frame})").alias(f"{value}_{days}d")
+
+    sums = loads.select(
+        "match_id", "player_id", "kickoff", *[recent(value, days) for days in (7, 28) for value in ("seconds", "distance")]
+    )
+    month = F.col("distance_28d")
+    return sums.withColumn("load_ratio", F.when(month > 0, F.col("distance_7d") / (month / 4)))
+
+
 def team_season_report(first_documents: DataFrame, share: DataFrame, players: DataFrame, spread: DataFrame) -> DataFrame:
     """Season figures per competition and team: at home, away and overall (venue ``all``).
 

@@ -59,14 +59,14 @@ def possession_by_bucket(possession: DataFrame, width: int = INTENSITY_WIDTH) ->
     )
 
 
-def match_frames(frames: DataFrame) -> DataFrame:
-    """One frame per match and frame number (copies of a frame: the lowest line number)."""
-    first = F.min_by(F.struct("period", "clock_seconds", "possession_object"), F.col("line_no"))
+def match_frames(frames: DataFrame, *also: str) -> DataFrame:
+    """One frame per match and frame number (copies of a frame: the lowest line number), with the columns ``also``."""
+    first = F.min_by(F.struct("period", "clock_seconds", "possession_object", *also), F.col("line_no"))
     return (
         frames.where(F.col("period").isNotNull() & F.col("clock_seconds").isNotNull())
         .groupBy("match_id", "frame")
         .agg(first.alias("r"))
-        .select("match_id", "frame", "r.period", "r.clock_seconds", "r.possession_object")
+        .select("match_id", "frame", "r.*")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import (
+    compaction,
     constraints,
     dimensions,
     facts,
@@ -24,6 +25,7 @@ from touchline.operators import (
     quality,
     space,
     spread,
+    threat,
 )
 from touchline.plans import histories, load, refresh, reports
 from touchline.session import new_work_dir
@@ -342,6 +344,11 @@ def controlled_area(spark: SparkSession, folder: str) -> DataFrame:
     return space.controlled_area(inputs.spatial, inputs.roster)
 
 
+def possession_value(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return threat.possession_value(inputs.frames, inputs.roster, tables.read_table(spark, folder, tables.PITCH_ENDS))
+
+
 # Movement and coverage ---------------------------------------------------
 
 
@@ -353,6 +360,13 @@ def resampled_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return movement.resampled_tracks(Inputs(spark, folder).spatial)
 
 
+def compact_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The compact track table, written to a new work folder and read back from it."""
+    path = f"{new_work_dir(spark, 'compact_tracks')}/tracks"
+    compaction.compact_tracks(Inputs(spark, folder).spatial).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def distance_covered(spark: SparkSession, folder: str) -> DataFrame:
     return movement.distance_covered(Inputs(spark, folder).spatial)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 FEED_LINES = "feed_lines"
 MATCH_DOCUMENTS = "match_documents"
+PITCH_ENDS = "pitch_ends"
 WAREHOUSE_TEAMS = "warehouse_teams"
 WAREHOUSE_PLAYERS = "warehouse_players"
 

@@ -18,6 +18,7 @@ from touchline.operators import (
     dimensions,
     facts,
     formations,
+    fragments,
     history,
     intensity,
     movement,
@@ -367,6 +368,11 @@ def compact_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def link_track_fragments(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between track fragments, settled round by round in a new work folder."""
+    return fragments.link_track_fragments(Inputs(spark, folder).spatial, new_work_dir(spark, "track_links"))
+
+
 def distance_covered(spark: SparkSession, folder: str) -> DataFrame:
     return movement.distance_covered(Inputs(spark, folder).spatial)
 

@@ -24,6 +24,7 @@ from touchline.operators import (
     movement,
     possession,
     quality,
+    similarity,
     space,
     spread,
     threat,
@@ -373,6 +374,14 @@ def link_track_fragments(spark: SparkSession, folder: str) -> DataFrame:
     return fragments.link_track_fragments(Inputs(spark, folder).spatial, new_work_dir(spark, "track_links"))
 
 
+def similar_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar performances by other players, searched in a new work folder."""
+    inputs = Inputs(spark, folder)
+    roster = documents.roster_entries(inputs.first_documents).withColumnRenamed("id", "player_id")
+    paths = similarity.player_paths(inputs.spatial, roster, tables.read_table(spark, folder, tables.PITCH_ENDS))
+    return similarity.similar_movement(paths, new_work_dir(spark, "similar_movement"))
+
+
 def distance_covered(spark: SparkSession, folder: str) -> DataFrame:
     return movement.distance_covered(Inputs(spark, folder).spatial)
 

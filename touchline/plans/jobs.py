@@ -152,20 +152,34 @@ def clock_to_minutes(spark: SparkSession, folder: str) -> DataFrame:
 # Star schema ------------------------------------------------------------
 
 
+def _dimension(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Rows of a dimension; its rule breakers are stored in the quarantine table of a new work folder."""
+    first = Inputs(spark, folder).first_documents
+    broken = dimensions.dimension_violations(first).where(F.col("table_name") == table)
+    load.quarantine(spark, new_work_dir(spark, table), broken)
+    return getattr(dimensions, table)(first)
+
+
 def team_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.team_dim(Inputs(spark, folder).first_documents)
+    """One valid row per team; teams that break the stored rules go to quarantine."""
+    return _dimension(spark, folder, "team_dim")
 
 
 def player_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.player_dim(Inputs(spark, folder).first_documents)
+    """One valid row per player; players that break the stored rules go to quarantine."""
+    return _dimension(spark, folder, "player_dim")
 
 
 def match_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.match_dim(Inputs(spark, folder).first_documents)
+    """One valid row per match; matches that break the stored rules go to quarantine."""
+    return _dimension(spark, folder, "match_dim")
 
 
 def spatial_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).spatial
+    """Distinct valid positions; those without period or clock go to quarantine. The feed is parsed once for both."""
+    star = Inputs(spark, folder).stored_star()
+    load.quarantine(spark, new_work_dir(spark, "spatial_fact"), facts.spatial_violations_of(star.positions))
+    return star.builder("spatial_fact")
 
 
 def possession_fact(spark: SparkSession, folder: str) -> DataFrame:

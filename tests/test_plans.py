@@ -1,8 +1,12 @@
 """Physical plans of the main jobs: no Python evaluation, no cartesian product, no single-partition window."""
 
+import re
+
 import pytest
 
+from touchline.operators import facts
 from touchline.plans import jobs
+from touchline.sources import feed
 
 JOBS = [
     "spatial_fact",
@@ -37,3 +41,16 @@ def test_feed_scan_reads_only_needed_columns(spark, odd_dir):
     text = plan_text(jobs.match_end_time(spark, odd_dir))
     schemas = [line.split("ReadSchema: ")[1] for line in text.splitlines() if "ReadSchema: " in line]
     assert schemas and all("received_at" not in s for s in schemas)
+
+
+def shuffle_keys(df) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_text(df))
+
+
+def made_frames(spark, folder):
+    return feed.good_frames(spark.read.parquet(f"{folder}/feed_lines.parquet"))
+
+
+def test_positions_are_shuffled_once_and_without_ids(spark, odd_dir):
+    keys = shuffle_keys(facts.spatial_fact(made_frames(spark, odd_dir)))
+    assert len(keys) == 1 and "_stretch" in keys[0]

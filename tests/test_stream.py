@@ -50,3 +50,12 @@ def test_id_shared_by_two_matches_is_stored_once(spark, tmp_path):
         load.append_new(spark, warehouse, "spatial_fact", facts.spatial_fact(frames), frames.select("match_id"))
     assert read_store(spark, str(tmp_path / "stream"), "spatial_fact").count() == 1
     assert load.read_stored(spark, warehouse, "spatial_fact").count() == 1
+
+
+def test_stored_positions_are_told_apart_without_a_join(spark, tables):
+    positions = feed.identified_positions(feed.good_frames(tables[0]))
+    early = facts.spatial_fact_of(positions.where("timestamp < 5"))
+    fresh = facts.with_spatial_ids(facts.first_positions(positions, early))
+    assert "Join" not in fresh._jdf.queryExecution().executedPlan().toString()
+    expected = facts.spatial_fact_of(positions).join(early.select("id"), "id", "left_anti")
+    assert sorted(map(repr, fresh.collect())) == sorted(map(repr, expected.collect())) != []

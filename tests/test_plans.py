@@ -56,7 +56,7 @@ def test_positions_are_shuffled_once_and_without_ids(spark, odd_dir):
     assert len(keys) == 1 and "_stretch" in keys[0]
 
 
-@pytest.mark.parametrize("name", ["surrogate_key_collisions"])
+@pytest.mark.parametrize("name", ["surrogate_key_collisions", "reference_exact_hash_ids"])
 def test_ids_are_compared_where_the_positions_lie(spark, odd_dir, name):
     keys = shuffle_keys(getattr(jobs, name)(spark, odd_dir))
     assert sum("_stretch" in key for key in keys) == 1

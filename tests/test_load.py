@@ -51,3 +51,12 @@ def test_quarantine_is_not_repeated_by_reruns(spark, odd_dir, warehouse):
     once = spark.read.parquet(load.table_path(warehouse, load.QUARANTINE)).count()
     load.load_star_schema(spark, feed_lines, docs, warehouse, tables=["team_dim"])
     assert spark.read.parquet(load.table_path(warehouse, load.QUARANTINE)).count() == once > 0
+
+
+def test_observations_are_not_cached(spark, odd_dir):
+    lines, docs = (spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("feed_lines", "match_documents"))
+    inputs = load.StarInputs.of(lines, docs).persist()
+    try:
+        assert inputs.player_info.storageLevel.useMemory and not inputs.observations.storageLevel.useMemory
+    finally:
+        inputs.unpersist()

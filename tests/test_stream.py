@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from touchline.operators import facts
+from touchline.operators import facts, intensity
 from touchline.plans import load
+from touchline.plans.stored import rows_that_could_clash
 from touchline.sources import documents, feed
 from touchline.streaming.feed_stream import FeedStreamLoader, read_store
 
@@ -59,3 +60,24 @@ def test_stored_positions_are_told_apart_without_a_join(spark, tables):
     assert "Join" not in fresh._jdf.queryExecution().executedPlan().toString()
     expected = facts.spatial_fact_of(positions).join(early.select("id"), "id", "left_anti")
     assert sorted(map(repr, fresh.collect())) == sorted(map(repr, expected.collect())) != []
+
+
+def test_live_intensity_keeps_no_ids(spark, tables, tmp_path):
+    loader = FeedStreamLoader(spark, str(tmp_path))
+    parts = [tables[0].where("line_no < 70"), tables[0].where("line_no > 40"), tables[0].where("line_no < 20")]
+    for number, part in enumerate(parts):
+        loader.load_intensity(part, number)
+    expected = intensity.intensity_by_match(facts.spatial_fact(feed.good_frames(tables[0])))
+    stored = read_store(spark, str(tmp_path), "intensity_by_match").select(*expected.columns)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect())) != []
+    assert "id" not in spark.read.parquet(str(tmp_path / "counted_positions")).columns
+
+
+def test_stored_rows_stay_where_they_are_read(spark, tables):
+    positions = facts.spatial_fact(feed.good_frames(tables[0]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rows_that_could_clash(positions, positions.limit(5))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [match_id" in plan

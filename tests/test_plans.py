@@ -60,3 +60,11 @@ def test_positions_are_shuffled_once_and_without_ids(spark, odd_dir):
 def test_ids_are_compared_where_the_positions_lie(spark, odd_dir, name):
     keys = shuffle_keys(getattr(jobs, name)(spark, odd_dir))
     assert sum("_stretch" in key for key in keys) == 1
+
+
+def test_path_points_are_shuffled_once(spark, odd_dir):
+    distances = jobs.distance_covered(spark, odd_dir)
+    distances.collect()
+    run = plan_text(distances).split("Initial Plan")[0].splitlines()
+    by_block = [line for line in run if "Exchange hashpartitioning(match_id" in line and "_block" in line.split("hashpartitioning(")[1].split(")")[0]]
+    assert len([line for line in by_block if "ReusedExchange" not in line]) == 1

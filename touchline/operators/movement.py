@@ -25,7 +25,11 @@ def _path_points(located: DataFrame, keys: list[str], block_seconds: int) -> Dat
     One shuffle on (keys, block) serves the clock averaging, the window within
     each block and the per-block summary; a block is one path's
     ``block_seconds`` of clock, so no task holds more than that of one object.
+    The keys of positions are never null. Saying so lets Spark see that points
+    and summary start from the same rows, and shuffle these only once.
     """
+    for key in keys:
+        located = located.where(F.col(key).isNotNull())
     points = (
         located.withColumn("_block", F.floor(F.col("timestamp") / block_seconds).cast("long"))
         .repartition(*keys, "_block")

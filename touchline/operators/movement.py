@@ -80,7 +80,7 @@ def peak_distance(spatial: DataFrame, seconds: int = DISTANCE_BLOCK_SECONDS, bal
     ``seconds`` before it. To find that point in one ordered pass, each point
     also sends a question back to the clock ``seconds`` earlier, which the
     next point from there on answers. Blocks are ``seconds`` long, so the
-    answer lies in the question's block or the next one.
+    answer lies in the question's block or is the first point of the next one.
     """
     keys = ["match_id", "trackable_object", "period"]
     points = _path_points(_located(spatial).where(F.col("trackable_object") != ball), keys, seconds)
@@ -94,11 +94,12 @@ def peak_distance(spatial: DataFrame, seconds: int = DISTANCE_BLOCK_SECONDS, bal
         return F.struct(block.alias("_block"), clock.alias("_clock"), start.alias("_start"), end.alias("_end"))
 
     span = seconds * 1_000_000
-    events = F.array(
-        event(F.floor(micros / span), micros, point, nothing),
-        event(F.floor(micros / span) - 1, micros, point, nothing),
-        event(F.floor((micros - span) / span), micros - span, nothing, point),
-    )
+    before = F.floor(F.round(F.col("prev_timestamp") * 1_000_000).cast("long") / span)
+    opens_block = ~F.col("has_prev") | (before < F.floor(micros / span))
+    own = event(F.floor(micros / span), micros, point, nothing)
+    question = event(F.floor((micros - span) / span), micros - span, nothing, point)
+    early = event(F.floor(micros / span) - 1, micros, point, nothing)
+    events = F.when(opens_block, F.array(own, question, early)).otherwise(F.array(own, question))
     backwards = Window.partitionBy(*keys, "_block").orderBy(F.desc("_clock"), F.col("_start").isNull())
     backwards = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = (

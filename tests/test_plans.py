@@ -56,6 +56,11 @@ def test_positions_are_shuffled_once_and_without_ids(spark, odd_dir):
     assert len(keys) == 1 and "_stretch" in keys[0]
 
 
+def test_partitions_of_positions_are_not_merged(spark, odd_dir):
+    text = plan_text(facts.spatial_fact(made_frames(spark, odd_dir)))
+    assert re.search(r"_stretch.*, REPARTITION_BY_NUM", text)
+
+
 @pytest.mark.parametrize("name", ["surrogate_key_collisions", "reference_exact_hash_ids"])
 def test_ids_are_compared_where_the_positions_lie(spark, odd_dir, name):
     keys = shuffle_keys(getattr(jobs, name)(spark, odd_dir))

@@ -88,3 +88,21 @@ def test_links_rejoin_one_players_track(spark):
     rows += [(1, 55, 1, float(t), 0.0, 0.0) for t in range(40)]
     found = fragments.link_track_fragments(spark.createDataFrame(rows, POSITION), new_work_dir(spark, "links"))
     assert found_links(found) == {(1, 1, who, 14.0 - who, who, 20.0 - who, 3.0) for who in (1, 2)}
+
+
+def test_positions_are_shuffled_once_and_pairs_never(spark):
+    rows = [(1, who, 1, float(t), t * 0.5, 20.0 * who) for who in (1, 2) for t in range(40) if (t + who) % 7 > 3]
+    borders = fragments.track_borders(spark.createDataFrame(rows, POSITION))
+    assert borders._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    ends = fragments.track_fragments(borders)
+    assert "Join" not in fragments.mutual_links(spark.createDataFrame(ends.collect(), ends.schema))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tracks_are_whole_across_blocks(spark):
+    # A made-up track breaks off once inside a block of clock and once across a border of blocks.
+    rows = [(1, 1, 1, float(t), float(t), 0.0) for t in range(40) if t not in (5, 6, 7, 19, 20, 21)]
+    rows += [(1, 55, 1, float(t), 0.0, 0.0) for t in range(40)]
+    borders = fragments.track_borders(spark.createDataFrame(rows, POSITION), block_seconds=10)
+    found = {(row["kind"], row["timestamp"], row["moment"]) for row in fragments.track_fragments(borders).collect()}
+    want = {("start", 0.0), ("end", 4.0), ("start", 8.0), ("end", 18.0), ("start", 22.0), ("end", 39.0)}
+    assert found == {(kind, clock, int(clock) + 1) for kind, clock in want}

@@ -57,3 +57,11 @@ def test_jobs_equal_one_computation(spark, odd_dir):
     first = documents.first_match_documents(spark.read.parquet(f"{odd_dir}/match_documents.parquet"))
     assert rows(jobs.team_history(spark, odd_dir)) == rows(history.team_history(first)) != []
     assert rows(jobs.player_history(spark, odd_dir)) == rows(history.player_history(first)) != []
+
+
+def test_a_long_backlog_takes_few_merges(spark, season, tmp_path, monkeypatch):
+    merged, merge = [], histories.HistoryStore.merge
+    monkeypatch.setattr(histories.HistoryStore, "merge", lambda kept, *batch: merged.append(batch) or merge(kept, *batch))
+    daily = season.withColumn("received_at", F.to_timestamp("date_time"))
+    found = histories.merge_by_delivery_day(daily, str(tmp_path), "team_history")
+    assert rows(found) == rows(history.team_history(season)) and len(merged) == 4

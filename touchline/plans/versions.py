@@ -8,6 +8,7 @@ running it again completes it. Rows of older versions stay in storage and are no
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,18 @@ from touchline.plans.stored import read_if_stored
 COMMITS = "commit bigint, batch string, table_name string, part bigint, version string"
 
 
+def growing_runs(batches: list) -> Iterator[list]:
+    """Cut a backlog of batches, in order, into runs of 1, 2, 4, 8 ... to be taken in together.
+
+    Every change of stored tables has a cost of its own and reads again what is stored. With runs that double, a backlog
+    of any length needs few changes, and each stored row is read again few times.
+    """
+    taken = 0
+    while taken < len(batches):
+        yield batches[taken : 2 * taken + 1]
+        taken = 2 * taken + 1
+
+
 class VersionedStore:
     """Tables under one folder. Each row belongs to a part, for example a match id, given in the column ``part``."""
 
@@ -31,7 +44,12 @@ class VersionedStore:
         return self.spark.createDataFrame([], COMMITS) if stored is None else stored
 
     def has_batch(self, batch: str) -> bool:
-        return not self.commits().where(F.col("batch") == batch).isEmpty()
+        return batch in self.committed([batch])
+
+    def committed(self, batches: list[str]) -> set[str]:
+        """Those of ``batches`` that were committed."""
+        found = self.commits().where(F.col("batch").isin(batches)).select("batch").distinct()
+        return {row["batch"] for row in found.collect()}
 
     def replaced_parts(self, table: str) -> DataFrame:
         """The parts of a table that were ever replaced, each with its latest version."""
@@ -52,8 +70,10 @@ class VersionedStore:
         versions = self.commits().where((F.col("table_name") == table) & F.col("part").isNull()).select("version").distinct()
         return self._rows(table, schema).join(versions, "version", "left_semi").select(*schema.names)
 
-    def commit(self, batch: str, replaced: dict[str, tuple[DataFrame, DataFrame]], added: dict[str, DataFrame]) -> None:
-        """Store the rows of one batch and make them visible together.
+    def commit(
+        self, batch: str | list[str], replaced: dict[str, tuple[DataFrame, DataFrame]], added: dict[str, DataFrame]
+    ) -> None:
+        """Store the rows of one batch, or of several taken in together, and make them visible together.
 
         ``replaced`` gives per table the parts to replace and their new rows; a part without rows ends up empty.
         ``added`` gives rows that join those already there.
@@ -65,6 +85,11 @@ class VersionedStore:
         for table, (parts, _) in replaced.items():
             entries = entries.union(parts.select(F.lit(table), "part").distinct())
         number = (self.commits().agg(F.max("commit")).first()[0] or 0) + 1
-        columns = [F.lit(number).cast("long").alias("commit"), F.lit(batch).alias("batch"), "table_name", "part", F.lit(version).alias("version")]
+        last, *others = reversed([batch] if isinstance(batch, str) else batch)
+        entries = entries.withColumn("batch", F.lit(last))
+        if others:
+            names = self.spark.createDataFrame([(None, None, name) for name in others], "table_name string, part bigint, batch string")
+            entries = entries.unionByName(names)
+        columns = [F.lit(number).cast("long").alias("commit"), "batch", "table_name", "part", F.lit(version).alias("version")]
         # One task writes one file, which appears whole or not at all.
         entries.select(*columns).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")

@@ -95,9 +95,11 @@ def spread_by_match(spatial: DataFrame, count_once: bool = False, width: int = S
     return spread_of_centroids(object_centroids(spatial, width), count_once, width)
 
 
-def spread_of_centroids(centroids: DataFrame, count_once: bool = False, width: int = SPREAD_WIDTH) -> DataFrame:
-    """Spread per match and bucket of given object centroids."""
-    return _spread(centroids, ["match_id", "bucket"], not count_once, width)
+def spread_of_centroids(
+    centroids: DataFrame, count_once: bool = False, width: int = SPREAD_WIDTH, beside: list[str] | None = None
+) -> DataFrame:
+    """Spread per match and bucket of given object centroids, and per value of the columns ``beside``."""
+    return _spread(centroids, ["match_id", "bucket", *(beside or [])], not count_once, width)
 
 
 def spread_by_team(spatial: DataFrame, roster: DataFrame, width: int = SPREAD_WIDTH) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.buckets import INTENSITY_WIDTH, bucket_label, time_bucket
-from touchline.operators.ordered import lag_across_blocks, running_across_blocks
+from touchline.operators.ordered import dealt_by, lag_across_blocks, running_across_blocks
 
 # Distance scans run in blocks of this many clock seconds per object and period.
 DISTANCE_BLOCK_SECONDS = 300
@@ -30,9 +30,9 @@ def _path_points(located: DataFrame, keys: list[str], block_seconds: int) -> Dat
     """
     for key in keys:
         located = located.where(F.col(key).isNotNull())
+    blocks = located.withColumn("_block", F.floor(F.col("timestamp") / block_seconds).cast("long"))
     points = (
-        located.withColumn("_block", F.floor(F.col("timestamp") / block_seconds).cast("long"))
-        .repartition(*keys, "_block")
+        dealt_by(blocks, *keys, "_block")
         .groupBy(*keys, "_block", "timestamp")
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
     )

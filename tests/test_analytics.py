@@ -97,6 +97,13 @@ def test_distance_covered(odd):
         assert got[k][1] == n and got[k][0] == pytest.approx(d, rel=1e-9, abs=1e-9)
 
 
+def test_path_totals_count_rows_that_share_a_clock(spark):
+    ddl = "match_id bigint, trackable_object bigint, period int, timestamp double, x double, y double"
+    rows = [(1, 7, 1, 0.0, 0.0, 0.0), (1, 7, 1, 0.0, 2.0, 0.0), (1, 7, 1, 1.0, 1.0, 3.0), (1, 7, 1, 2.0, None, 3.0)]
+    (total,) = as_dicts(movement.path_totals(spark.createDataFrame(rows, ddl)))
+    assert (total["distance"], total["samples"], total["located"]) == (3.0, 2, 3)
+
+
 def test_ball_speed(odd):
     points = defaultdict(lambda: defaultdict(list))
     for r in odd["spatial"]:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from touchline.operators import facts
+from touchline.operators import facts, movement
 from touchline.plans import jobs
 from touchline.sources import feed
 
@@ -73,3 +73,15 @@ def test_path_points_are_shuffled_once(spark, odd_dir):
     run = plan_text(distances).split("Initial Plan")[0].splitlines()
     by_block = [line for line in run if "Exchange hashpartitioning(match_id" in line and "_block" in line.split("hashpartitioning(")[1].split(")")[0]]
     assert len([line for line in by_block if "ReusedExchange" not in line]) == 1
+
+
+def test_player_report_reads_positions_as_often_as_distances_alone(spark, odd_dir):
+    star = jobs.Inputs(spark, odd_dir).stored_star()
+    distances = movement.distance_covered(star.builder("spatial_fact"))
+    report = jobs.player_match_report(spark, odd_dir)
+    assert sum("_stretch" in key for key in shuffle_keys(report)) == sum("_stretch" in key for key in shuffle_keys(distances))
+
+
+def test_positions_are_sorted_by_object_first(spark, odd_dir):
+    """Neighbours then share most columns, which makes the next shuffle of them smaller."""
+    assert "SortAggregate(key=[trackable_object" in plan_text(facts.spatial_fact(made_frames(spark, odd_dir)))

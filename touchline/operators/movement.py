@@ -19,8 +19,8 @@ def _located(spatial: DataFrame) -> DataFrame:
 def _path_points(located: DataFrame, keys: list[str], block_seconds: int) -> DataFrame:
     """The points of each path in ``keys``, one per clock, each beside the point before it (``prev_...``).
 
-    Rows sharing a clock are replaced by their mean position. The first point
-    of a path has ``has_prev`` false.
+    Rows sharing a clock are replaced by their mean position and counted in
+    ``rows``. The first point of a path has ``has_prev`` false.
 
     One shuffle on (keys, block) serves the clock averaging, the window within
     each block and the per-block summary; a block is one path's
@@ -34,7 +34,7 @@ def _path_points(located: DataFrame, keys: list[str], block_seconds: int) -> Dat
     points = (
         dealt_by(blocks, *keys, "_block")
         .groupBy(*keys, "_block", "timestamp")
-        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).alias("rows"))
     )
     return lag_across_blocks(points, keys, ["timestamp"], "_block", ["x", "y", "timestamp"])
 
@@ -53,6 +53,7 @@ def _path_steps(located: DataFrame, keys: list[str], block_seconds: int) -> Data
     """
     return _path_points(located, keys, block_seconds).select(
         *keys,
+        "rows",
         "has_prev",
         _step_length().alias("step"),
         F.when(F.col("has_prev"), F.col("timestamp") - F.col("prev_timestamp")).alias("dt"),
@@ -65,11 +66,23 @@ def distance_covered(spatial: DataFrame, block_seconds: int = DISTANCE_BLOCK_SEC
     Rows sharing a clock are first replaced by their mean position; the path
     then joins the points in clock order with straight lines.
     """
+    return path_totals(spatial, block_seconds).drop("located")
+
+
+def path_totals(spatial: DataFrame, block_seconds: int = DISTANCE_BLOCK_SECONDS) -> DataFrame:
+    """``distance_covered`` and, as ``located``, the number of located rows, those sharing a clock included.
+
+    One pass over the positions gives both.
+    """
     keys = ["match_id", "trackable_object", "period"]
     return (
         _path_steps(_located(spatial), keys, block_seconds)
         .groupBy(*keys)
-        .agg(F.coalesce(F.sum("step"), F.lit(0.0)).alias("distance"), F.count(F.lit(1)).alias("samples"))
+        .agg(
+            F.coalesce(F.sum("step"), F.lit(0.0)).alias("distance"),
+            F.count(F.lit(1)).alias("samples"),
+            F.sum("rows").alias("located"),
+        )
     )
 
 

@@ -54,28 +54,22 @@ def match_summary(
     )
 
 
-def player_match_report(
-    performance: DataFrame, info: DataFrame, spatial: DataFrame, distance: DataFrame
-) -> DataFrame:
+def player_match_report(performance: DataFrame, info: DataFrame, paths: DataFrame) -> DataFrame:
     """Per match and player: seconds played, located samples and distance covered.
 
-    Tracking is summed per match and object before it meets the roster, so the
-    joins see one row per object.
+    ``paths`` holds the totals of every tracked path (see ``movement.path_totals``). They are summed per match and object
+    before they meet the roster, so the joins see one row per object.
     """
     objects = (
         info.where(F.col("trackable_object").isNotNull())
         .select("match_id", "player_id", "trackable_object")
         .distinct()
     )
-    samples = (
-        spatial.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-        .groupBy("match_id", "trackable_object")
-        .agg(F.count(F.lit(1)).alias("samples"))
+    tracked = paths.groupBy("match_id", "trackable_object").agg(
+        F.sum("located").alias("samples"), F.sum("distance").alias("distance")
     )
-    covered = distance.groupBy("match_id", "trackable_object").agg(F.sum("distance").alias("distance"))
     per_player = (
-        objects.join(samples, ["match_id", "trackable_object"], "left")
-        .join(covered, ["match_id", "trackable_object"], "left")
+        objects.join(tracked, ["match_id", "trackable_object"], "left")
         .groupBy("match_id", "player_id")
         .agg(F.sum("samples").alias("samples"), F.sum("distance").alias("distance"))
     )

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from touchline.operators import facts, movement
-from touchline.plans import jobs
+from touchline.plans import jobs, load
 from touchline.sources import feed
 
 JOBS = [
@@ -85,3 +85,9 @@ def test_player_report_reads_positions_as_often_as_distances_alone(spark, odd_di
 def test_positions_are_sorted_by_object_first(spark, odd_dir):
     """Neighbours then share most columns, which makes the next shuffle of them smaller."""
     assert "SortAggregate(key=[trackable_object" in plan_text(facts.spatial_fact(made_frames(spark, odd_dir)))
+
+
+def test_ids_are_counted_by_short_hashes(spark, tmp_path):
+    load.create_tables(spark, str(tmp_path))
+    keys = shuffle_keys(load.stored_summary(spark, str(tmp_path)))
+    assert keys and not any(re.search(r"\bid#", key) and "xxhash64" not in key for key in keys)
